@@ -67,7 +67,7 @@ def normalize_plate(raw: Column | str) -> Column:
 def plate_is_wellformed(raw: Column | str) -> Column:
     """True when the plate is letter, three digits, two letters, a space and 10..199, exactly."""
     letters = f"[{PLATE_LETTERS}]"
-    return _col(raw).rlike(f"^{letters}[0-9]{{3}}{letters}{{2}} (1[0-9]{{2}}|[1-9][0-9])$")
+    return _col(raw).rlike(f"^{letters}[0-9]{{3}}{letters}{{2}} (1[0-9]{{2}}|[1-9][0-9])\\z")
 
 
 def normalize_name(raw: Column | str) -> Column:

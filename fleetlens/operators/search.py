@@ -101,10 +101,10 @@ def bm25_rank(df: DataFrame, id_col: str, text_col: str, query: str, k: int,
     spark = df.sparkSession
     if not terms:
         return spark.createDataFrame([], f"{rank_as} int, {id_col} bigint, {score_as} double")
-    staged = df.select(F.col(id_col), token_text(text_col).alias("_text"))
+    staged = df.select(F.col(id_col), token_text(text_col).alias("_text"), F.size(tokens(text_col)).alias("_dl"))
     per_doc = staged.select(
         F.col(id_col),
-        count_matches(F.col("_text"), r"[\p{L}\p{N}]+ ").alias("_dl"),
+        "_dl",
         *[term_frequency(F.col("_text"), t).alias(f"_tf{i}") for i, t in enumerate(terms)],
     ).where(F.col("_dl") > 0)
     per_doc = per_doc.persist()
