@@ -63,3 +63,37 @@ def version_counts(docs: DataFrame, *, key: str = "id", order: str = "loaded_at"
         .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("versions"))
         .withColumn("exact_repeats", F.col("rows") - F.col("versions"))
     )
+
+
+def merge_latest(frames: Sequence[DataFrame], key: str, order: Sequence[str]) -> DataFrame:
+    """Union the frames and keep, per key, the row that is largest under ``order`` (compared in turn).
+
+    Taking a maximum is associative, commutative and idempotent, so merging the same rows twice,
+    or merging batches in any grouping, gives the same table.
+    """
+    frames = [f for f in frames if f is not None]
+    union = frames[0]
+    for f in frames[1:]:
+        union = union.unionByName(f)
+    cols = [c for c in union.columns if c != key]
+    best = F.max_by(F.struct(*cols), F.struct(*order)).alias("_w")
+    return union.groupBy(key).agg(best).select(key, *[F.col(f"_w.{c}").alias(c) for c in cols])
+
+
+def upsert_latest(batch: DataFrame, root: str, key: str, order: Sequence[str]) -> DataFrame:
+    """Merge ``batch`` into the snapshot table at ``root`` and return the new current snapshot.
+
+    Snapshots are partitions ``version=<n>`` of one Parquet table; a merge reads the newest
+    snapshot and appends the next one, so a failed write never damages the current snapshot.
+    """
+    spark = batch.sparkSession
+    try:
+        history = spark.read.parquet(root)
+        latest = history.agg(F.max("version")).first()[0]
+    except Exception:  # no snapshot yet
+        history, latest = None, None
+    current = history.where(F.col("version") == latest).drop("version") if latest is not None else None
+    merged = merge_latest([current, batch.select(*(current.columns if current is not None else batch.columns))], key, order)
+    version = 1 if latest is None else latest + 1
+    merged.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(root)
+    return spark.read.parquet(root).where(F.col("version") == version).drop("version")
