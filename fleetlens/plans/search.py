@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.text import canonical_vehicle_type
 from fleetlens.operators.search import bm25_rank, build_text_index, match_terms, phrase_occurrences, run_search_requests
 from fleetlens.plans.fleet import current_trip_frame, current_vehicle_frame
-from fleetlens.session import scratch_path
+from fleetlens.session import scratch_path, spread
 from fleetlens.sources.tables import read_table, write_table
 
 
@@ -71,7 +71,7 @@ def rank_waybills_bm25(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_term_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shared-corpus documents holding the word 'thon' or 'erin', and which of them."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     flags = docs.select(
         "doc_id", match_terms("text", all_of=["thon"]).alias("has_thon"), match_terms("text", all_of=["erin"]).alias("has_erin")
     )
@@ -80,14 +80,14 @@ def documents_term_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shared-corpus documents containing 'of the', with the number of occurrences."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     occ = docs.select("doc_id", phrase_occurrences("text", "of the").alias("occurrences"))
     return occ.where(F.col("occurrences") > 0)
 
 
 def documents_bm25_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 shared-corpus documents most relevant to 'thon erin' by BM25."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return bm25_rank(docs, "doc_id", "text", "thon erin", 10)
 
 

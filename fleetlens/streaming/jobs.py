@@ -199,19 +199,21 @@ def streaming_hours_per_vehicle(spark: SparkSession, data_dir: str, out_dir: str
 # ----------------------------------------------------------------------------- ingest monitor
 
 
-def line_accepted(file_col: str = "file", line_col: str = "line"):
+def line_accepted(file_col: str = "file", line_col: str = "line", parsed: str | None = None):
     """True when a raw line is accepted by the load of its file's collection."""
     text = F.col(line_col)
+    v = F.col(parsed) if parsed else None
     return (
-        F.when(F.col(file_col) == VEHICLES.file, line_reason(text, VEHICLES).isNull())
-        .when(F.col(file_col) == TRIPS.file, line_reason(text, TRIPS).isNull())
+        F.when(F.col(file_col) == VEHICLES.file, line_reason(text, VEHICLES, v).isNull())
+        .when(F.col(file_col) == TRIPS.file, line_reason(text, TRIPS, v).isNull())
         .otherwise(F.lit(False))
     )
 
 
 def _window_counts(lines: DataFrame) -> DataFrame:
-    return lines.select(
-        F.col("file"), F.col("received_at").cast("timestamp").alias("_ts"), line_accepted().alias("_ok")
+    staged = lines.withColumn("_v", F.try_parse_json("line"))
+    return staged.select(
+        F.col("file"), F.col("received_at").cast("timestamp").alias("_ts"), line_accepted(parsed="_v").alias("_ok")
     )
 
 
