@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.text import canonical_vehicle_type
 from fleetlens.operators.search import bm25_rank, build_text_index, match_terms, phrase_occurrences, run_search_requests
 from fleetlens.plans.fleet import current_trip_frame, current_vehicle_frame
-from fleetlens.session import scratch_path, spread
+from fleetlens.session import ensure_checkpoint_dir, scratch_path, spread
 from fleetlens.sources.tables import read_table, write_table
 
 
@@ -93,6 +93,7 @@ def documents_bm25_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_search_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every stored search request (terms, phrase or ranked) against reports or waybills."""
+    ensure_checkpoint_dir(spark)
     requests = read_table(spark, data_dir, "search_queries")
     vehicles = current_vehicle_frame(spark, data_dir, ["inspection_report"])
     trips = current_trip_frame(spark, data_dir, ["waybill"])
@@ -102,6 +103,8 @@ def batch_search_queries(spark: SparkSession, data_dir: str) -> DataFrame:
         ("drivers", trips, "trip_id", "waybill"),
     ):
         postings, lengths = build_text_index(corpus, id_col, text_col)
+        # every request mode reads the index: build it once and cut the lineage
+        postings, lengths = postings.checkpoint(), lengths.checkpoint()
         found = run_search_requests(requests.where(F.col("target") == target), postings, lengths, id_col)
         out = found if out is None else out.unionByName(found)
     return out
