@@ -11,3 +11,21 @@ The library is a set of plain functions over Spark DataFrames:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_functions_by_value() -> None:
+    """Let Python tasks run without the package installed on executors.
+
+    Functions of this package that run inside Spark tasks (Pandas UDFs, grouped and stateful
+    functions) are pickled with their code instead of by module name.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:  # PySpark is not installed; nothing runs on executors then
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_functions_by_value()
