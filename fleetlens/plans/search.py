@@ -12,26 +12,36 @@ from fleetlens.session import ensure_checkpoint_dir, scratch_path, spread
 from fleetlens.sources.tables import read_table, write_table
 
 
-def _write_index(spark: SparkSession, postings: DataFrame, lengths: DataFrame, name: str,
+def _write_index(spark: SparkSession, postings: DataFrame, lengths: DataFrame, id_col: str, name: str,
                  out_dir: str | None) -> DataFrame:
-    """Persist postings (clustered by term, so a term lookup prunes row groups) and lengths."""
+    """Write postings range-partitioned and sorted by (term, id), and the document lengths.
+
+    A term lookup then reads only the files and row groups whose term range holds it, while a
+    term found in every document still spans several files.  The postings are cached for the
+    write, since range partitioning samples its input before writing it.
+    """
     root = out_dir or scratch_path(spark, name)
     write_table(lengths, f"{root}/lengths")
-    return write_table(postings.repartitionByRange("term").sortWithinPartitions("term"), f"{root}/postings")
+    cached = postings.persist()
+    try:
+        ordered = cached.repartitionByRange("term", id_col).sortWithinPartitions("term", id_col)
+        return write_table(ordered, f"{root}/postings")
+    finally:
+        cached.unpersist()
 
 
 def index_inspection_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Positional index of the current vehicles' inspection reports; returns the postings."""
     vehicles = current_vehicle_frame(spark, data_dir, ["inspection_report"])
     postings, lengths = build_text_index(vehicles, "vehicle_id", "inspection_report")
-    return _write_index(spark, postings, lengths, "report_index", out_dir)
+    return _write_index(spark, postings, lengths, "vehicle_id", "report_index", out_dir)
 
 
 def index_waybills(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Positional index of the current trips' waybills; returns the postings."""
     trips = current_trip_frame(spark, data_dir, ["waybill"])
     postings, lengths = build_text_index(trips, "trip_id", "waybill")
-    return _write_index(spark, postings, lengths, "waybill_index", out_dir)
+    return _write_index(spark, postings, lengths, "trip_id", "waybill_index", out_dir)
 
 
 def search_reports_terms(spark: SparkSession, data_dir: str) -> DataFrame:
