@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.numeric import exact_mean, exact_sum
+from fleetlens.functions.numeric import exact_mean
 
 
 def agg_terms(df: DataFrame, field: str, metrics: Mapping[str, Column] | None = None,
@@ -68,8 +68,3 @@ def agg_nested(df: DataFrame, outer: Column | str, inner: str, size: int, outer_
     counts = df.groupBy(outer_col.alias(outer_as), F.col(inner)).agg(F.count(F.lit(1)).alias(count_as))
     w = Window.partitionBy(outer_as).orderBy(F.col(count_as).desc(), F.col(inner).asc())
     return counts.withColumn(rank_as, F.row_number().over(w)).where(F.col(rank_as) <= size)
-
-
-def sum_hours(col: str = "duration") -> Column:
-    """Total of non-null values, 0 when there are none."""
-    return exact_sum(col)

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.numeric import exact_sum
 from fleetlens.session import broadcast_if_small, ensure_checkpoint_dir
 
 # Largest number of members of one neighbour list handled by a single join key in shared_neighbors.
@@ -133,13 +132,3 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int =
     center = pairs.groupBy(F.col("b").alias("vertex")).agg(F.min("a").alias("component"))
     out = vertices.select(F.col("id").alias("vertex")).distinct().join(center, "vertex", "left")
     return out.select("vertex", F.coalesce("component", "vertex").alias("component"))
-
-
-def graph_match_counts(edges: DataFrame, targets: DataFrame, by: str, target_key: str = "dst") -> DataFrame:
-    """Edges whose target is in ``targets``, counted per ``by``: (by, trips, vehicles)."""
-    hits = edges.join(targets.select(F.col("id").alias(target_key)), target_key, "left_semi")
-    return hits.groupBy(by).agg(F.count(F.lit(1)).alias("trips"), F.count_distinct(target_key).alias("vehicles"))
-
-
-def weighted_total(col: str) -> Column:
-    return exact_sum(col)
