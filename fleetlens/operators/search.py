@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import count_matches, token_text, tokens
 from fleetlens.operators.tables import top_per_group
-from fleetlens.session import broadcast_if_small
+from fleetlens.session import broadcast_if_small, ensure_checkpoint_dir
 
 # BM25 parameters.
 BM25_K1 = 1.2
@@ -93,8 +93,8 @@ def bm25_rank(df: DataFrame, id_col: str, text_col: str, query: str, k: int,
               rank_as: str = "rank", score_as: str = "score") -> DataFrame:
     """Top ``k`` documents for ``query`` by BM25, scores rounded to six decimals, ties by id.
 
-    One pass computes each document's length and query-term counts (persisted, a few numbers per
-    document); corpus statistics N, avgdl and df are then a single global aggregate read back as
+    One pass computes each document's length and query-term counts (checkpointed, a few numbers
+    per document); corpus statistics N, avgdl and df are then a single global aggregate read back as
     scalars, and the ranking is a distributed top-k.
     """
     terms = sorted(set(query_tokens(query)))
@@ -107,14 +107,14 @@ def bm25_rank(df: DataFrame, id_col: str, text_col: str, query: str, k: int,
         "_dl",
         *[term_frequency(F.col("_text"), t).alias(f"_tf{i}") for i, t in enumerate(terms)],
     ).where(F.col("_dl") > 0)
-    per_doc = per_doc.persist()
+    ensure_checkpoint_dir(spark)
+    per_doc = per_doc.checkpoint()
     stats = per_doc.agg(
         F.count(F.lit(1)).alias("n"), F.avg("_dl").alias("avgdl"),
         *[F.count(F.when(F.col(f"_tf{i}") > 0, 1)).alias(f"df{i}") for i in range(len(terms))],
     ).first()
     n_docs, avgdl = stats["n"], stats["avgdl"]
     if not n_docs:
-        per_doc.unpersist()
         return spark.createDataFrame([], f"{rank_as} int, {id_col} bigint, {score_as} double")
     parts = []
     for i in range(len(terms)):

@@ -46,6 +46,8 @@ JOBS: dict[str, Job] = {
     "cargo_weight_by_route": reports.cargo_weight_by_route,
     "driver_hours_per_month": reports.driver_hours_per_month,
     "orphan_trips_by_month": reports.orphan_trips_by_month,
+    "weekly_vehicle_utilisation": reports.weekly_vehicle_utilisation,
+    "driver_route_profile": reports.driver_route_profile,
     # full-text search
     "index_inspection_reports": search.index_inspection_reports,
     "index_waybills": search.index_waybills,

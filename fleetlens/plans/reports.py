@@ -235,3 +235,38 @@ def orphan_trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(F.col("vehicle_id").isNotNull() & F.col("_known").isNull(), 1)).alias("orphans"),
         F.count(F.when(F.col("vehicle_id").isNull(), 1)).alias("unlinked"),
     )
+
+
+def weekly_vehicle_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and hours per current vehicle and ISO week (Monday), weeks without trips filled with 0.
+
+    Every vehicle's weeks run from its first to its last week with a trip; each vehicle's own
+    calendar is generated with ``sequence``, so no vehicle × week cross product is formed.
+    """
+    trips = current_trip_frame(spark, data_dir, ["vehicle_id", "trip_date", "duration"]).where(
+        F.col("vehicle_id").isNotNull() & F.col("trip_date").isNotNull()
+    )
+    week = F.date_trunc("week", F.col("trip_date")).cast("date")
+    weekly = trips.groupBy("vehicle_id", week.alias("week")).agg(F.count(F.lit(1)).alias("trips"), exact_sum("duration").alias("hours"))
+    span = weekly.groupBy("vehicle_id").agg(F.min("week").alias("_lo"), F.max("week").alias("_hi"))
+    calendar = span.select("vehicle_id", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 7 DAYS"))).alias("week"))
+    vehicles = typed_vehicles(spark, data_dir).select("vehicle_id", "vehicle_type")
+    filled = calendar.join(weekly, ["vehicle_id", "week"], "left").join(vehicles, "vehicle_id")
+    return filled.select(
+        "vehicle_id", "vehicle_type", "week", F.coalesce("trips", F.lit(0)).cast("bigint").alias("trips"),
+        F.coalesce("hours", F.lit(0.0)).alias("hours"),
+    )
+
+
+def driver_route_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per driver and (origin, destination) city pair: trips and their share of the driver's routed trips."""
+    from pyspark.sql import Window
+
+    trips = current_trip_frame(spark, data_dir, ["driver_id", "waybill"]).where(F.col("driver_id").isNotNull())
+    route = waybill_route("waybill")
+    legs = trips.select(
+        "driver_id", F.lower(route["origin_city"]).alias("origin_city"), F.lower(route["dest_city"]).alias("dest_city")
+    ).where(F.col("origin_city").isNotNull())
+    pairs = legs.groupBy("driver_id", "origin_city", "dest_city").agg(F.count(F.lit(1)).alias("trips"))
+    total = F.sum("trips").over(Window.partitionBy("driver_id"))
+    return pairs.withColumn("share", F.col("trips") / total)
