@@ -7,6 +7,9 @@ with ``DataFrame.checkpoint`` in the cluster's checkpoint folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +27,99 @@ def vertex_id(label: str, key: Column | str) -> Column:
     return F.concat(F.lit(f"{label}:"), k.cast("string"))
 
 
+@dataclass(frozen=True)
+class VertexSpec:
+    """Vertices taken from a keyed table: id '<label>:<key>' plus property columns."""
+
+    table: DataFrame
+    label: str
+    key: str
+    properties: tuple[str, ...] = ()
+
+
+@dataclass(frozen=True)
+class EdgeSpec:
+    """Edges taken from a table: one per row whose both keys are non-null, with property columns."""
+
+    table: DataFrame
+    src_label: str
+    src_key: str
+    dst_label: str
+    dst_key: str
+    rel: str
+    properties: tuple[str, ...] = ()
+
+
+@dataclass(frozen=True)
+class Step:
+    """One hop of a pattern: follow an edge (optionally filtered) to a vertex (optionally filtered).
+
+    ``direction`` is 'out' (src → dst), 'in' (dst → src) or 'any'.
+    """
+
+    edge: Column | None = None
+    vertex: Column | None = None
+    direction: str = "out"
+
+
+def build_graph(vertex_specs: Sequence[VertexSpec], edge_specs: Sequence[EdgeSpec],
+                edge_id: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """A property graph from keyed tables: vertices (id, label, properties...) and edges
+    (src, dst, rel, properties...).  Edge endpoints missing from the vertex tables are added as
+    bare vertices, so every edge has both ends.
+    """
+    vparts = [
+        spec.table.select(vertex_id(spec.label, spec.key).alias("id"), F.lit(spec.label).alias("label"), *spec.properties)
+        for spec in vertex_specs
+    ]
+    eparts = []
+    for spec in edge_specs:
+        rows = spec.table.where(F.col(spec.src_key).isNotNull() & F.col(spec.dst_key).isNotNull())
+        extra = [edge_id] if edge_id and edge_id in rows.columns else []
+        eparts.append(rows.select(
+            *extra, vertex_id(spec.src_label, spec.src_key).alias("src"), vertex_id(spec.dst_label, spec.dst_key).alias("dst"),
+            F.lit(spec.rel).alias("rel"), *spec.properties,
+        ))
+    edges = eparts[0]
+    for e in eparts[1:]:
+        edges = edges.unionByName(e, allowMissingColumns=True)
+    ends = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id")))
+    label = F.regexp_extract("id", "^([^:]+):", 1).alias("label")
+    vertices = vparts[0] if vparts else None
+    for v in vparts[1:]:
+        vertices = vertices.unionByName(v, allowMissingColumns=True)
+    known = vertices.select("id") if vertices is not None else None
+    bare = ends.distinct() if known is None else ends.distinct().join(known, "id", "left_anti")
+    bare = bare.select("id", label)
+    vertices = bare if vertices is None else vertices.unionByName(bare, allowMissingColumns=True)
+    return vertices.dropDuplicates(["id"]), edges
+
+
+def graph_match(vertices: DataFrame, edges: DataFrame, start: Column | None, steps: Sequence[Step],
+                edge_id: str = "eid", keep: Sequence[str] = ()) -> DataFrame:
+    """Paths that fit a fixed-length pattern: columns v0, e1, v1, ..., eN, vN (plus kept edge columns).
+
+    Each step is an equi-join of the path's last vertex to the (filtered) edges and a semi-join
+    of the reached vertex to the (filtered) vertices.  A path uses an edge at most once.
+    """
+    paths = vertices.where(start if start is not None else F.lit(True)).select(F.col("id").alias("v0"))
+    for i, step in enumerate(steps, start=1):
+        e = edges.where(step.edge if step.edge is not None else F.lit(True))
+        cols = [F.col(edge_id).alias(f"e{i}"), *[F.col(c).alias(f"{c}{i}") for c in keep]]
+        oriented = []
+        if step.direction in ("out", "any"):
+            oriented.append(e.select(F.col("src").alias("_from"), F.col("dst").alias(f"v{i}"), *cols))
+        if step.direction in ("in", "any"):
+            oriented.append(e.select(F.col("dst").alias("_from"), F.col("src").alias(f"v{i}"), *cols))
+        hop = oriented[0] if len(oriented) == 1 else oriented[0].unionByName(oriented[1])
+        paths = paths.join(hop, paths[f"v{i - 1}"] == hop["_from"]).drop("_from")
+        for j in range(1, i):
+            paths = paths.where(F.col(f"e{j}") != F.col(f"e{i}"))
+        if step.vertex is not None:
+            paths = paths.join(vertices.where(step.vertex).select(F.col("id").alias(f"v{i}")), f"v{i}", "left_semi")
+    return paths
+
+
 def undirected_pairs(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Distinct unordered pairs (a < b) of the edges: direction ignored, parallel edges and self-loops dropped."""
     a, b = F.least(F.col(src), F.col(dst)), F.greatest(F.col(src), F.col(dst))

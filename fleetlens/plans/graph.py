@@ -7,82 +7,91 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.numeric import exact_sum
 from fleetlens.functions.parsing import waybill_route
-from fleetlens.functions.text import squeeze_spaces
+from fleetlens.functions.text import canonical_vehicle_type, squeeze_spaces
 from fleetlens.operators.graph import (
+    EdgeSpec,
+    Step,
+    VertexSpec,
     bfs_distances,
+    build_graph,
     connected_components,
     graph_degrees,
+    graph_match,
     shared_neighbors,
     undirected_pairs,
     vertex_id,
 )
 from fleetlens.operators.search import phrase_occurrences
-from fleetlens.plans.fleet import current_trip_frame, current_vehicle_frame, typed_vehicles, vehicle_ids
+from fleetlens.plans.fleet import current_trip_frame, current_vehicle_frame, vehicle_ids
 from fleetlens.session import scratch_path
 from fleetlens.sources.tables import read_table, write_table
 
 
-def driver_vehicle_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One edge 'driver:<id>' → 'vehicle:<id>' per current trip naming both: (trip_id, src, dst, hours)."""
-    trips = current_trip_frame(spark, data_dir, ["driver_id", "vehicle_id", "duration"]).where(
-        F.col("driver_id").isNotNull() & F.col("vehicle_id").isNotNull()
+def driver_vehicle_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The driver–vehicle property graph.
+
+    Edges: one 'driver:<id>' → 'vehicle:<id>' edge ('drove') per current trip naming both, with
+    trip_id, hours (the duration) and trip_date.  Vertices: the edge ends plus 'vehicle:<id>' for
+    every vehicle document, with label and, for current vehicles, the type as written.
+    """
+    trips = current_trip_frame(spark, data_dir, ["driver_id", "vehicle_id", "duration", "trip_date"]).withColumnRenamed(
+        "duration", "hours"
     )
-    return trips.select(
-        "trip_id", vertex_id("driver", "driver_id").alias("src"), vertex_id("vehicle", "vehicle_id").alias("dst"),
-        F.col("duration").alias("hours"),
+    docs = vehicle_ids(spark, data_dir).join(current_vehicle_frame(spark, data_dir, ["vehicle_type"]), "vehicle_id", "left")
+    return build_graph(
+        [VertexSpec(docs, "vehicle", "vehicle_id", ("vehicle_type",))],
+        [EdgeSpec(trips, "driver", "driver_id", "vehicle", "vehicle_id", "drove", ("hours", "trip_date"))],
+        edge_id="trip_id",
     )
 
 
-def driver_vehicle_vertices(spark: SparkSession, data_dir: str, edges: DataFrame) -> DataFrame:
-    """Edge endpoints plus every vehicle document: (id, label, vehicle_type as written)."""
-    vehicles = vehicle_ids(spark, data_dir).select(vertex_id("vehicle", "vehicle_id").alias("id"))
-    ids = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).unionByName(vehicles).distinct()
-    types = current_vehicle_frame(spark, data_dir, ["vehicle_type"]).select(
-        vertex_id("vehicle", "vehicle_id").alias("id"), "vehicle_type"
-    )
-    return ids.join(types, "id", "left").select(
-        "id", F.regexp_extract("id", "^([a-z]+):", 1).alias("label"), "vehicle_type"
-    )
+def driver_vehicle_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(trip_id, src, dst, hours) of the driver–vehicle graph."""
+    _, edges = driver_vehicle_graph(spark, data_dir)
+    return edges.select("trip_id", "src", "dst", "hours")
 
 
 def build_driver_vehicle_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the driver–vehicle property graph (vertices and edges); returns the edges."""
     root = out_dir or scratch_path(spark, "driver_vehicle_graph")
-    edges = write_table(driver_vehicle_edges(spark, data_dir), f"{root}/edges")
-    write_table(driver_vehicle_vertices(spark, data_dir, edges), f"{root}/vertices")
-    return edges
-
-
-def _month_trips(spark: SparkSession, data_dir: str, first: str, last: str) -> DataFrame:
-    return current_trip_frame(spark, data_dir, ["driver_id", "vehicle_id", "trip_date"]).where(
-        F.col("driver_id").isNotNull() & F.col("trip_date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    vertices, edges = driver_vehicle_graph(spark, data_dir)
+    written = write_table(edges, f"{root}/edges")
+    write_table(vertices, f"{root}/vertices")
+    return written.select("trip_id", "src", "dst", "hours")
+
+
+def _drove_in(vertices: DataFrame, edges: DataFrame, first: str, last: str, vehicle_filter) -> DataFrame:
+    """Pattern driver -[drove, trip_date in [first, last]]-> vehicle, counted per driver."""
+    in_month = F.col("trip_date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    paths = graph_match(
+        vertices, edges, F.col("label") == "driver",
+        [Step(edge=in_month, vertex=(F.col("label") == "vehicle") & vehicle_filter)], edge_id="trip_id",
     )
-
-
-def _pattern_counts(trips: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Driver → vehicle matches per driver: trips and distinct vehicles (a semi-join on the vehicle side)."""
-    hits = trips.join(vehicles.select("vehicle_id"), "vehicle_id", "left_semi")
-    return hits.groupBy("driver_id").agg(F.count(F.lit(1)).alias("trips"), F.count_distinct("vehicle_id").alias("vehicles"))
+    driver = F.regexp_extract("v0", "^driver:(.*)$", 1).cast("bigint")
+    return paths.groupBy(driver.alias("driver_id")).agg(F.count(F.lit(1)).alias("trips"), F.count_distinct("v1").alias("vehicles"))
 
 
 def tipper_drivers_in_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drivers who drove a tipper (Самосвал) in October 2025, with their trips and tippers."""
-    tippers = typed_vehicles(spark, data_dir).where(F.col("vehicle_type") == "Самосвал")
-    return _pattern_counts(_month_trips(spark, data_dir, "2025-10-01", "2025-10-31"), tippers)
+    vertices, edges = driver_vehicle_graph(spark, data_dir)
+    vertices = vertices.withColumn("vehicle_type", canonical_vehicle_type("vehicle_type"))
+    return _drove_in(vertices, edges, "2025-10-01", "2025-10-31", F.col("vehicle_type") == "Самосвал")
 
 
 def oil_change_drivers_december(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drivers who in December 2025 drove a vehicle whose report asks for an oil change."""
-    vehicles = current_vehicle_frame(spark, data_dir, ["inspection_report"])
-    needing = vehicles.where(phrase_occurrences("inspection_report", "замена масла") > 0)
-    return _pattern_counts(_month_trips(spark, data_dir, "2025-12-01", "2025-12-31"), needing)
+    vertices, edges = driver_vehicle_graph(spark, data_dir)
+    reports = current_vehicle_frame(spark, data_dir, ["inspection_report"]).select(
+        vertex_id("vehicle", "vehicle_id").alias("id"), (phrase_occurrences("inspection_report", "замена масла") > 0).alias("oil_change")
+    )
+    vertices = vertices.join(reports, "id", "left")
+    return _drove_in(vertices, edges, "2025-12-01", "2025-12-31", F.coalesce("oil_change", F.lit(False)))
 
 
 def vehicle_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-, out- and hour-weighted degree of every vertex of the driver–vehicle graph."""
-    edges = driver_vehicle_edges(spark, data_dir)
-    vertices = driver_vehicle_vertices(spark, data_dir, edges).select("id")
-    return graph_degrees(vertices, edges, "hours")
+    vertices, edges = driver_vehicle_graph(spark, data_dir)
+    return graph_degrees(vertices.select("id"), edges, "hours")
 
 
 def drivers_shared_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,16 +105,14 @@ def drivers_shared_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hops_from_hot_vehicle(spark: SparkSession, data_dir: str, source: str = "vehicle:1") -> DataFrame:
     """Fewest hops from vehicle 1 to every driver and vehicle reachable from it."""
-    edges = driver_vehicle_edges(spark, data_dir)
-    vertices = driver_vehicle_vertices(spark, data_dir, edges).select("id")
-    return bfs_distances(vertices, edges, source)
+    vertices, edges = driver_vehicle_graph(spark, data_dir)
+    return bfs_distances(vertices.select("id"), edges, source)
 
 
 def driver_vehicle_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected groups of drivers and vehicles, each named by its smallest vertex id."""
-    edges = driver_vehicle_edges(spark, data_dir)
-    vertices = driver_vehicle_vertices(spark, data_dir, edges).select("id")
-    return connected_components(vertices, edges)
+    vertices, edges = driver_vehicle_graph(spark, data_dir)
+    return connected_components(vertices.select("id"), edges)
 
 
 def _supplier_part_edges(lines: DataFrame) -> DataFrame:

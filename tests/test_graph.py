@@ -92,3 +92,21 @@ def test_shared_neighbors_blocks_match_brute_force(spark):
     for block in (4, 1024):
         got = {(r.a, r.b): r.shared for r in shared_neighbors(df, min_shared=2, block_size=block).collect()}
         assert got == {k: n for k, n in expected.items() if n >= 2}
+
+
+def test_build_graph_and_two_hop_pattern(spark):
+    from fleetlens.operators.graph import EdgeSpec, Step, VertexSpec, build_graph, graph_match
+
+    trips = spark.createDataFrame([(1, 10, 7, 2.0), (2, 11, 7, 1.0), (3, 10, 8, 4.0), (4, None, 8, 1.0)],
+                                  "trip_id long, driver_id long, vehicle_id long, hours double")
+    cars = spark.createDataFrame([(7, "Тягач"), (9, "Самосвал")], "vehicle_id long, vehicle_type string")
+    vertices, edges = build_graph([VertexSpec(cars, "vehicle", "vehicle_id", ("vehicle_type",))],
+                                  [EdgeSpec(trips, "driver", "driver_id", "vehicle", "vehicle_id", "drove", ("hours",))], edge_id="trip_id")
+    assert sorted(r.id for r in vertices.collect()) == ["driver:10", "driver:11", "vehicle:7", "vehicle:8", "vehicle:9"]
+    assert edges.count() == 3
+    # driver -> vehicle <- another trip's driver: the same edge is never used twice
+    paths = graph_match(vertices, edges, F.col("label") == "driver", [Step(direction="out"), Step(direction="in")], edge_id="trip_id")
+    got = sorted((r.v0, r.v1, r.v2) for r in paths.collect())
+    assert got == [("driver:10", "vehicle:7", "driver:11"), ("driver:11", "vehicle:7", "driver:10")]
+    typed = graph_match(vertices, edges, None, [Step(vertex=F.col("vehicle_type") == "Тягач")], edge_id="trip_id")
+    assert sorted(r.e1 for r in typed.collect()) == [1, 2]
