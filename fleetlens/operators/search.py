@@ -133,6 +133,32 @@ def bm25_rank(df: DataFrame, id_col: str, text_col: str, query: str, k: int,
 # ----------------------------------------------------------------------------- index style
 
 
+def request_index(df: DataFrame, id_col: str, text_col: str, requests: DataFrame,
+                  max_vocabulary_rows: int = 1_000_000) -> tuple[DataFrame, DataFrame]:
+    """Postings restricted to the terms a batch of requests can use, and full document lengths.
+
+    Tokens are kept when they equal a request token or start with a request prefix (a semi-join
+    with the requests' small vocabulary), so only those occurrences are shuffled and grouped.
+    Document lengths and counts still cover every token, so ranking statistics are exact.
+    """
+    req = parse_requests(requests)
+    exact = req.where(~F.col("prefix")).select(F.col("token").alias("_k"))
+    prefixes = req.where(F.col("prefix")).select(F.col("token"))
+    lengths = sorted(r[0] for r in prefixes.select(F.length("token")).distinct().collect() if r[0])
+    keys = exact.unionByName(prefixes.select(F.col("token").alias("_k"))).distinct()
+    toks = tokenize(df, id_col, text_col)
+    heads = [F.col("term")] + [F.when(F.length("term") >= n, F.substring("term", 1, n)) for n in lengths]
+    keyed = toks.select("*", F.explode(F.array_distinct(F.array(*heads))).alias("_k")).where(F.col("_k").isNotNull())
+    kept = keyed.join(broadcast_if_small(keys, max_vocabulary_rows), "_k", "left_semi")
+    # a token matching both a term and a prefix arrives twice: positions are a set
+    postings = kept.groupBy("term", id_col).agg(F.sort_array(F.collect_set(F.col("pos").cast("int"))).alias("positions")).select(
+        "term", id_col, F.size("positions").cast("bigint").alias("tf"), "positions"
+    )
+    doc_lengths = df.select(F.col(id_col), F.size(tokens(text_col)).cast("bigint").alias("dl")).where(F.col("dl") > 0)
+    return postings, doc_lengths
+
+
+
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Tokenise stored requests: (query_id, target, mode, k, qpos, token, prefix)."""
     toks = F.regexp_extract_all(F.lower(F.col("query_text")), F.lit(QUERY_TOKEN_PATTERN), 0)

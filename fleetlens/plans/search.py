@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import canonical_vehicle_type
-from fleetlens.operators.search import bm25_rank, build_text_index, match_terms, phrase_occurrences, run_search_requests
+from fleetlens.operators.search import (
+    bm25_rank,
+    build_text_index,
+    match_terms,
+    phrase_occurrences,
+    request_index,
+    run_search_requests,
+)
 from fleetlens.plans.fleet import current_trip_frame, current_vehicle_frame
 from fleetlens.session import ensure_checkpoint_dir, scratch_path, spread
 from fleetlens.sources.tables import read_table, write_table
@@ -112,9 +119,10 @@ def batch_search_queries(spark: SparkSession, data_dir: str) -> DataFrame:
         ("cars", vehicles, "vehicle_id", "inspection_report"),
         ("drivers", trips, "trip_id", "waybill"),
     ):
-        postings, lengths = build_text_index(corpus, id_col, text_col)
+        mine = requests.where(F.col("target") == target)
+        postings, lengths = request_index(corpus, id_col, text_col, mine)
         # every request mode reads the index: build it once and cut the lineage
         postings, lengths = postings.checkpoint(), lengths.checkpoint()
-        found = run_search_requests(requests.where(F.col("target") == target), postings, lengths, id_col)
+        found = run_search_requests(mine, postings, lengths, id_col)
         out = found if out is None else out.unionByName(found)
     return out
