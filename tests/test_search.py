@@ -91,3 +91,17 @@ def test_stored_requests_agree_with_scans(spark):
     assert sorted(got[6]) == [(8, None, None)]
     ranked = [(d, s) for d, _, s in sorted(got[3], key=lambda x: x[1])]
     assert ranked == [(r["id"], r["score"]) for r in bm25_rank(df, "id", "text", "пробка мкад a", 3).collect()]
+
+
+def test_request_index_gives_the_same_answers(spark):
+    from fleetlens.operators.search import request_index
+
+    df = frame(spark)
+    requests = spark.createDataFrame(
+        [(1, "x", "terms", "двигател* вибрация", None), (2, "x", "phrase", "a a", None), (3, "x", "ranked", "пробка мкад a", 3),
+         (4, "x", "terms", "пробк* на", None), (5, "x", "ranked", "ёлки елки", 2)],
+        "query_id long, target string, mode string, query_text string, k int",
+    )
+    full = run_search_requests(requests, *build_text_index(df, "id", "text"), "id")
+    restricted = run_search_requests(requests, *request_index(df, "id", "text", requests), "id")
+    assert sorted(full.collect()) == sorted(restricted.collect())
