@@ -11,6 +11,7 @@ from fleetlens.operators.aggregations import agg_date_histogram, agg_histogram,
 from fleetlens.operators.search import match_terms, phrase_occurrences
 from fleetlens.operators.tables import link_audit, overdue_report, top_per_group, usage_report
 from fleetlens.plans.fleet import AS_OF, current_trip_frame, current_vehicle_frame, typed_vehicles, vehicle_ids
+from fleetlens.session import broadcast_if_small
 
 
 def _per_vehicle(trips: DataFrame, extra: dict | None = None) -> DataFrame:
@@ -174,7 +175,8 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     vehicles = typed_vehicles(spark, data_dir).select("vehicle_id", "vehicle_type")
     q = F.percentile_approx("duration", [0.5, 0.9, 0.99], 10_000)
-    out = trips.join(vehicles, "vehicle_id").groupBy("vehicle_type").agg(F.count(F.lit(1)).alias("trips"), q.alias("_q"))
+    # trips are skewed by vehicle: the vehicle table is broadcast when its size is proven small
+    out = trips.join(broadcast_if_small(vehicles), "vehicle_id").groupBy("vehicle_type").agg(F.count(F.lit(1)).alias("trips"), q.alias("_q"))
     return out.select("vehicle_type", "trips", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
 
 
