@@ -16,7 +16,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fleetlens.operators.versions import upsert_latest
 from fleetlens.session import scratch_path
-from fleetlens.sources.documents import TRIPS, VEHICLES, line_reason, load_lines
+from fleetlens.sources.documents import TRIPS, VEHICLES, line_verdicts, load_lines
 from fleetlens.sources.tables import stream_table
 
 # Hours are carried as integer billionths so retractions cancel exactly.
@@ -199,22 +199,9 @@ def streaming_hours_per_vehicle(spark: SparkSession, data_dir: str, out_dir: str
 # ----------------------------------------------------------------------------- ingest monitor
 
 
-def line_accepted(file_col: str = "file", line_col: str = "line", parsed: str | None = None):
-    """True when a raw line is accepted by the load of its file's collection."""
-    text = F.col(line_col)
-    v = F.col(parsed) if parsed else None
-    return (
-        F.when(F.col(file_col) == VEHICLES.file, line_reason(text, VEHICLES, v).isNull())
-        .when(F.col(file_col) == TRIPS.file, line_reason(text, TRIPS, v).isNull())
-        .otherwise(F.lit(False))
-    )
-
-
 def _window_counts(lines: DataFrame) -> DataFrame:
-    staged = lines.withColumn("_v", F.try_parse_json("line"))
-    return staged.select(
-        F.col("file"), F.col("received_at").cast("timestamp").alias("_ts"), line_accepted(parsed="_v").alias("_ok")
-    )
+    verdicts = line_verdicts(lines)
+    return verdicts.select(F.col("file"), F.col("received_at").cast("timestamp").alias("_ts"), F.col("reason").isNull().alias("_ok"))
 
 
 def ingest_monitor_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None,
