@@ -14,7 +14,7 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import count_matches, token_text, tokens
@@ -124,10 +124,10 @@ def bm25_rank(df: DataFrame, id_col: str, text_col: str, query: str, k: int,
         norm = F.lit(BM25_K1) * (F.lit(1 - BM25_B) + F.lit(BM25_B) * F.col("_dl") / F.lit(avgdl))
         parts.append(F.when(tf > 0, F.lit(idf) * tf * F.lit(BM25_K1 + 1) / (tf + norm)).otherwise(F.lit(0.0)))
     score = F.round(reduce(lambda a, b: a + b, parts), 6)
-    scored = per_doc.select(F.col(id_col), score.alias(score_as)).where(F.col(score_as) > 0)
-    top = scored.orderBy(F.col(score_as).desc(), F.col(id_col).asc()).limit(k)
-    w = Window.orderBy(F.col(score_as).desc(), F.col(id_col).asc())
-    return top.select(F.row_number().over(w).cast("int").alias(rank_as), id_col, score_as)
+    scored = per_doc.select(F.col(id_col), score.alias(score_as), F.lit(0).alias("_all")).where(F.col(score_as) > 0)
+    # one ranking over the whole corpus; each map task keeps only its best k before the final rank
+    top = top_per_group(scored, "_all", [F.col(score_as).desc(), F.col(id_col).asc()], k, rank_as)
+    return top.select(F.col(rank_as).cast("int"), id_col, score_as)
 
 
 # ----------------------------------------------------------------------------- index style
@@ -190,17 +190,23 @@ def run_search_requests(requests: DataFrame, postings: DataFrame, lengths: DataF
 
     Returns (query_id, doc_id, rank, score); rank and score are set for ranked requests only.
     """
-    req = broadcast_if_small(parse_requests(requests), max_request_rows)
+    req = parse_requests(requests)
+    small = req.limit(max_request_rows + 1).count() <= max_request_rows
+
+    def side(df: DataFrame) -> DataFrame:
+        """A side derived from the requests: broadcast when the requests are proven small."""
+        return F.broadcast(df) if small else df
+
     post = postings.select("term", F.col(id_col).alias("doc_id"), "tf", "positions")
 
     # terms: every distinct query token, a prefix matching through the vocabulary
     terms_req = req.where(F.col("mode") == "terms").select("query_id", "token", "prefix").distinct()
     needed = terms_req.groupBy("query_id").agg(F.count(F.lit(1)).alias("_need"))
-    exact = terms_req.where(~F.col("prefix")).join(post, F.col("token") == F.col("term"))
+    exact = side(terms_req.where(~F.col("prefix"))).join(post, F.col("token") == F.col("term"))
     vocabulary = postings.select("term").distinct()
     pref = terms_req.where(F.col("prefix"))
     pref_terms = _prefix_matches(vocabulary, pref.select("token"))
-    by_prefix = pref.join(pref_terms, "token").join(post, "term")
+    by_prefix = side(pref.join(pref_terms, "token")).join(post, "term")
     hits = exact.select("query_id", "token", "prefix", "doc_id").unionByName(by_prefix.select("query_id", "token", "prefix", "doc_id"))
     term_found = (
         hits.distinct().groupBy("query_id", "doc_id").agg(F.count(F.lit(1)).alias("_have"))
@@ -211,7 +217,7 @@ def run_search_requests(requests: DataFrame, postings: DataFrame, lengths: DataF
     # phrase: tokens at consecutive positions, aligned on (doc, start position)
     ph = req.where(F.col("mode") == "phrase")
     ph_need = ph.groupBy("query_id").agg(F.count(F.lit(1)).alias("_need"))
-    occ = ph.join(post, F.col("token") == F.col("term")).select(
+    occ = side(ph).join(post, F.col("token") == F.col("term")).select(
         "query_id", "doc_id", "qpos", F.explode("positions").alias("pos")
     )
     starts = occ.groupBy("query_id", "doc_id", (F.col("pos") - F.col("qpos")).alias("start")).agg(
@@ -228,14 +234,14 @@ def run_search_requests(requests: DataFrame, postings: DataFrame, lengths: DataF
     stats = lengths.agg(F.count(F.lit(1)).alias("n"), F.avg("dl").alias("avgdl")).first()
     n_docs, avgdl = stats["n"], stats["avgdl"] or 1.0
     qterms = rk.select("token").distinct()
-    dfs = qterms.join(post, F.col("token") == F.col("term")).groupBy("token").agg(F.count(F.lit(1)).alias("_df"))
+    dfs = side(qterms).join(post, F.col("token") == F.col("term")).groupBy("token").agg(F.count(F.lit(1)).alias("_df"))
     idf = dfs.select(
         "token", F.lit(avgdl).alias("_avgdl"),
         F.log(1.0 + (F.lit(n_docs) - F.col("_df") + 0.5) / (F.col("_df") + 0.5)).alias("_idf"),
     )
     lens = lengths.select(F.col(id_col).alias("doc_id"), "dl")
     contrib = (
-        rk.join(idf, "token")
+        side(rk.join(idf, "token"))
         .join(post, F.col("token") == F.col("term"))
         .join(lens, "doc_id")
         .select(

@@ -134,21 +134,22 @@ def synth_text(df: DataFrame, out: str, key: str, seed: int, template: str, slot
 def key_ordinals(parents: DataFrame, key: str, buckets: int = 1024) -> tuple[DataFrame, int]:
     """Number distinct parent keys 0..n-1 without a single-task global sort: (key, ordinal), n.
 
-    Keys are numbered within hash buckets and each bucket's offset is the size of the buckets
-    before it (a window over at most ``buckets`` rows).
+    Keys are numbered within hash buckets; the bucket sizes (at most ``buckets`` numbers) are read
+    back once and turned into offsets, which are broadcast to the numbered keys.
     """
-    distinct = parents.select(key).distinct()
-    bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
-    numbered = distinct.withColumn("_b", bucket).withColumn(
-        "_r", F.row_number().over(Window.partitionBy("_b").orderBy(key)) - 1
-    )
-    sizes = numbered.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    )
-    n = sizes.agg(F.sum("_n")).first()[0] or 0
-    out = numbered.join(F.broadcast(offsets.select("_b", "_off")), "_b").select(key, (F.col("_off") + F.col("_r")).alias("ordinal"))
-    return out, int(n)
+    spark = parents.sparkSession
+    distinct = parents.select(key).distinct().withColumn("_b", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+    sizes = sorted((r["_b"], r["n"]) for r in distinct.groupBy("_b").agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, total = [], 0
+    for b, n in sizes:
+        offsets.append((b, total))
+        total += n
+    if total == 0:
+        return spark.createDataFrame([], f"{key} bigint, ordinal bigint"), 0
+    numbered = distinct.withColumn("_r", F.row_number().over(Window.partitionBy("_b").orderBy(key)) - 1)
+    table = spark.createDataFrame(offsets, "_b int, _off bigint")
+    out = numbered.join(F.broadcast(table), "_b").select(key, (F.col("_off") + F.col("_r")).alias("ordinal"))
+    return out, total
 
 
 def synth_foreign_keys(df: DataFrame, out: str, key: str, seed: int, parents: DataFrame, parent_key: str) -> DataFrame:
