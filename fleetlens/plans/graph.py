@@ -27,19 +27,24 @@ from fleetlens.session import scratch_path
 from fleetlens.sources.tables import read_table, write_table
 
 
-def driver_vehicle_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def driver_vehicle_graph(spark: SparkSession, data_dir: str, with_types: bool = True) -> tuple[DataFrame, DataFrame]:
     """The driver–vehicle property graph.
 
     Edges: one 'driver:<id>' → 'vehicle:<id>' edge ('drove') per current trip naming both, with
     trip_id, hours (the duration) and trip_date.  Vertices: the edge ends plus 'vehicle:<id>' for
-    every vehicle document, with label and, for current vehicles, the type as written.
+    every vehicle document, with label and (``with_types``), for current vehicles, the type as
+    written.  Structural analyses pass ``with_types=False`` and skip the vehicle versions.
     """
     trips = current_trip_frame(spark, data_dir, ["driver_id", "vehicle_id", "duration", "trip_date"]).withColumnRenamed(
         "duration", "hours"
     )
-    docs = vehicle_ids(spark, data_dir).join(current_vehicle_frame(spark, data_dir, ["vehicle_type"]), "vehicle_id", "left")
+    docs = vehicle_ids(spark, data_dir)
+    props: tuple[str, ...] = ()
+    if with_types:
+        docs = docs.join(current_vehicle_frame(spark, data_dir, ["vehicle_type"]), "vehicle_id", "left")
+        props = ("vehicle_type",)
     return build_graph(
-        [VertexSpec(docs, "vehicle", "vehicle_id", ("vehicle_type",))],
+        [VertexSpec(docs, "vehicle", "vehicle_id", props)],
         [EdgeSpec(trips, "driver", "driver_id", "vehicle", "vehicle_id", "drove", ("hours", "trip_date"))],
         edge_id="trip_id",
     )
@@ -47,7 +52,7 @@ def driver_vehicle_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 def driver_vehicle_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """(trip_id, src, dst, hours) of the driver–vehicle graph."""
-    _, edges = driver_vehicle_graph(spark, data_dir)
+    _, edges = driver_vehicle_graph(spark, data_dir, with_types=False)
     return edges.select("trip_id", "src", "dst", "hours")
 
 
@@ -80,7 +85,7 @@ def tipper_drivers_in_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def oil_change_drivers_december(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drivers who in December 2025 drove a vehicle whose report asks for an oil change."""
-    vertices, edges = driver_vehicle_graph(spark, data_dir)
+    vertices, edges = driver_vehicle_graph(spark, data_dir, with_types=False)
     reports = current_vehicle_frame(spark, data_dir, ["inspection_report"]).select(
         vertex_id("vehicle", "vehicle_id").alias("id"), (phrase_occurrences("inspection_report", "замена масла") > 0).alias("oil_change")
     )
@@ -90,7 +95,7 @@ def oil_change_drivers_december(spark: SparkSession, data_dir: str) -> DataFrame
 
 def vehicle_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-, out- and hour-weighted degree of every vertex of the driver–vehicle graph."""
-    vertices, edges = driver_vehicle_graph(spark, data_dir)
+    vertices, edges = driver_vehicle_graph(spark, data_dir, with_types=False)
     return graph_degrees(vertices.select("id"), edges, "hours")
 
 
@@ -105,13 +110,13 @@ def drivers_shared_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hops_from_hot_vehicle(spark: SparkSession, data_dir: str, source: str = "vehicle:1") -> DataFrame:
     """Fewest hops from vehicle 1 to every driver and vehicle reachable from it."""
-    vertices, edges = driver_vehicle_graph(spark, data_dir)
+    vertices, edges = driver_vehicle_graph(spark, data_dir, with_types=False)
     return bfs_distances(vertices.select("id"), edges, source)
 
 
 def driver_vehicle_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected groups of drivers and vehicles, each named by its smallest vertex id."""
-    vertices, edges = driver_vehicle_graph(spark, data_dir)
+    vertices, edges = driver_vehicle_graph(spark, data_dir, with_types=False)
     return connected_components(vertices.select("id"), edges)
 
 
