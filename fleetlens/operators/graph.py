@@ -174,26 +174,32 @@ def shared_neighbors(edges: DataFrame, min_shared: int = 1, block_size: int = SH
 def bfs_distances(vertices: DataFrame, edges: DataFrame, source: str, max_hops: int | None = None) -> DataFrame:
     """Fewest hops from ``source`` to every reachable vertex, direction ignored: (vertex, hops).
 
-    Each round joins the frontier (broadcast when its size is proven small) to the adjacency,
-    removes visited vertices with an anti-join and checkpoints the result.
+    Each round joins the frontier (broadcast when its size is proven small) to the adjacency and
+    removes visited vertices with an anti-join.  Every level is checkpointed once; the visited
+    set is the union of the checkpointed levels, so no round rewrites earlier ones.
     """
     ensure_checkpoint_dir(vertices.sparkSession)
     adj = _both_ways(undirected_pairs(edges)).cache()
     start = vertices.where(F.col("id") == F.lit(source)).select(F.col("id").alias("vertex"), F.lit(0).alias("hops"))
-    visited = start.checkpoint()
-    frontier = visited
+    levels = [start.checkpoint()]
     hop = 0
     while max_hops is None or hop < max_hops:
         hop += 1
+        frontier = levels[-1]
+        visited = levels[0]
+        for level in levels[1:]:
+            visited = visited.unionByName(level)
         step = broadcast_if_small(frontier.select(F.col("vertex").alias("u")), FRONTIER_BROADCAST_ROWS)
         reached = step.join(adj, "u").select(F.col("v").alias("vertex")).distinct()
         fresh = reached.join(visited.select("vertex"), "vertex", "left_anti").select("vertex", F.lit(hop).alias("hops")).checkpoint()
         if fresh.isEmpty():
             break
-        visited = visited.unionByName(fresh).checkpoint()
-        frontier = fresh
+        levels.append(fresh)
     adj.unpersist()
-    return visited.select("vertex", F.col("hops").cast("int"))
+    out = levels[0]
+    for level in levels[1:]:
+        out = out.unionByName(level)
+    return out.select("vertex", F.col("hops").cast("int"))
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int = 64) -> DataFrame:
