@@ -1,7 +1,7 @@
 """Command line: ``python -m fleetlens JOB DATA_DIR [--out PATH] [--show N]``.
 
-Runs one named job over the Parquet tables in DATA_DIR, then writes the result as Parquet to
-``--out`` or prints its first rows.  ``python -m fleetlens --list`` lists the jobs.
+Runs one named job over the Parquet tables in DATA_DIR, then writes the result as Parquet to a
+new folder ``--out`` or prints its first rows.  ``python -m fleetlens --list`` lists the jobs.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = local_session(args.cores)
     result = JOBS[args.job](spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=80)
     return 0

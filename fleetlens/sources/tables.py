@@ -32,8 +32,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (replacing it) and return the table read back."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as Parquet at a new ``path`` and return the table read back.
+
+    An existing path is never replaced: jobs write to fresh folders.
+    """
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

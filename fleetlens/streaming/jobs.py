@@ -31,6 +31,14 @@ def _run(query) -> None:
         raise query.exception()
 
 
+def _committed(spark: SparkSession, path: str) -> bool:
+    """True when a Parquet output with at least one row was committed at ``path``."""
+    try:
+        return not spark.read.parquet(path).isEmpty()
+    except Exception:  # nothing committed there
+        return False
+
+
 def _read_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
     try:
         history = spark.read.parquet(root)
@@ -49,7 +57,10 @@ def _ingest_batch(root: str):
         from fleetlens.plans.ingest import rejected_lines
 
         rejected = rejected_lines(batch)
-        rejected.write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch_id}")
+        target = f"{root}/quarantine/batch_id={batch_id}"
+        # a batch replayed after a failure finds its committed quarantine and leaves it as it is
+        if not _committed(batch.sparkSession, target):
+            rejected.write.mode("append").parquet(target)
         for collection, name in ((VEHICLES, "cars"), (TRIPS, "drivers")):
             accepted, _ = load_lines(batch, collection)
             rows = accepted.select("id", *collection.columns, "received_at", "line_id")
