@@ -35,12 +35,18 @@ def _spaced(text: Column | str) -> Column:
 
 
 def waybill_route(waybill: Column | str) -> dict[str, Column]:
-    """Origin and destination city, street and house; cities and streets keep their case."""
+    """Origin and destination city, street and house; cities and streets keep their case.
+
+    The route is matched once and rewritten into its six groups, so a waybill is scanned a
+    fixed number of times whatever the number of columns taken from it.
+    """
     w = _spaced(waybill)
+    whole = _group(w, ROUTE_PATTERN, 0)
+    groups = F.split(F.regexp_replace(whole, ROUTE_PATTERN, "\u0001".join(f"${i}" for i in range(1, 7))), "\u0001")
     names = ["origin_city", "origin_street", "origin_house", "dest_city", "dest_street", "dest_house"]
     out = {}
     for i, name in enumerate(names, start=1):
-        raw = _group(w, ROUTE_PATTERN, i)
+        raw = F.element_at(groups, i)
         out[name] = raw.try_cast("int") if name.endswith("house") else squeeze_spaces(raw)
     return out
 
