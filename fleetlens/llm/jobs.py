@@ -1,13 +1,56 @@
-"""Named jobs over the tables of a data folder, each ``job(spark, data_dir) -> DataFrame``."""
+"""Named jobs over the tables of a data folder, each ``job(spark, data_dir) -> DataFrame``.
+
+Jobs that need a public tokenizer take the folder of its file, by default the one that the environment
+variable TOKENIZER_DIR names.
+"""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetlens.llm import exact_dedup
+from fleetlens.llm import byte_bpe, exact_dedup, mixing, token_counts
+from fleetlens.session import scratch_path
 from fleetlens.sources.tables import read_table
 
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+ENGLISH_TOKENIZER = "byte_bpe_50k.json"
+# Tokens that fit the context of the model to be trained.
+CONTEXT_TOKENS = 1024
+
+
+def _tokenizer(file: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], file)
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, cache: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds the context.  Without ``cache`` the cache starts empty."""
+    counts = token_counts.count_tokens(
+        read_table(spark, data_dir, "documents"), _tokenizer(ENGLISH_TOKENIZER, tokenizer_dir), cache or scratch_path(spark, "token-cache")
+    )
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the document that stands for its text, the number of copies and the text's digest."""
     return exact_dedup.mark_copies(read_table(spark, data_dir, "documents"))
+
+
+def document_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the bytes that they decode to, to compare stored token files with."""
+    tokens = byte_bpe.read_ranks(_tokenizer(MULTILINGUAL_RANKS, tokenizer_dir))
+    coded = read_table(spark, data_dir, "documents").select("doc_id", byte_bpe.encode(F.col("text"), tokens).alias("ids"))
+    return coded.select("doc_id", "ids", byte_bpe.decode(F.col("ids"), tokens).alias("raw")).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("raw", 256).alias("decoded_sha256"),
+    )
+
+
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of the sources takes, with the source's size and target."""
+    mix = mixing.mix_sources(read_table(spark, data_dir, "documents"))
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
