@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import byte_bpe, exact_dedup, mixing, token_counts
+from fleetlens.llm import byte_bpe, exact_dedup, mixing, token_counts, toxicity, vector_search
 from fleetlens.session import scratch_path
 from fleetlens.sources.tables import read_table
 
@@ -19,6 +19,7 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 ENGLISH_TOKENIZER = "byte_bpe_50k.json"
 # Tokens that fit the context of the model to be trained.
 CONTEXT_TOKENS = 1024
+TOXIC_SCORE = 0.3
 
 
 def _tokenizer(file: str, folder: str | None) -> str:
@@ -54,3 +55,19 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix of the sources takes, with the source's size and target."""
     mix = mixing.mix_sources(read_table(spark, data_dir, "documents"))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best inner products for every hundredth embedding, over components in steps of 1/1024."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
+    vectors = read_table(spark, data_dir, "embeddings").where(finite).select(F.col("vec_id").alias("id"), steps.alias("vector"))
+    return vector_search.top_k(vectors.where("id % 100 = 0"), vectors)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document.  A quarter of the labels is held out, to measure the scores with."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = read_table(spark, data_dir, "labels").where(~held_out).select(F.col("doc_id").alias("id"), "toxic")
+    scores = toxicity.score_texts(read_table(spark, data_dir, "documents"), labels)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"), "evidence")
