@@ -25,7 +25,9 @@ BYTE_CHARACTERS = "".join(chr(0x100 + b) for b in range(256))
 # Matches handled at a time, which bounds the memory for very long texts.
 MATCHES_AT_ONCE = 200_000
 # Matches remembered per task with their ids.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
+# Rows handled at a time.
+ROWS_AT_ONCE = 500
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -102,6 +104,10 @@ def text_encoder(tokens: list[bytes], pattern: str = SPLIT_PATTERN) -> Callable[
     return encode
 
 
+def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    return (batch.slice(i, ROWS_AT_ONCE) for batch in batches for i in range(0, len(batch), ROWS_AT_ONCE))
+
+
 def encode(text: Column, tokens: list[bytes], pattern: str = SPLIT_PATTERN) -> Column:
     """Token ids of ``text`` (array of int).  A null or empty text has none."""
 
@@ -110,7 +116,7 @@ def encode(text: Column, tokens: list[bytes], pattern: str = SPLIT_PATTERN) -> C
         import numpy as np
 
         encoder = text_encoder(tokens, pattern)
-        for batch in batches:
+        for batch in _slices(batches):
             lengths, values = [0], []
             for text in batch:
                 parts = [np.array(x, dtype=np.int32) for x in encoder(text.as_py() or "")]
@@ -127,7 +133,7 @@ def decode(ids: Column, tokens: list[bytes]) -> Column:
 
     @F.arrow_udf("binary")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in _slices(batches):
             yield pa.array([b"".join(map(tokens.__getitem__, row.as_py() or ())) for row in batch], pa.binary())
 
     return text(ids)
