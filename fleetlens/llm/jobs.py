@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import byte_bpe, exact_dedup, mixing, token_counts, toxicity, vector_search
+from fleetlens.llm import byte_bpe, exact_dedup, mixing, near_dedup, token_counts, toxicity, vector_search
 from fleetlens.session import scratch_path
 from fleetlens.sources.tables import read_table
 
@@ -34,6 +34,11 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near duplicates and whether it is the one of the group to keep."""
+    return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the document that stands for its text, the number of copies and the text's digest."""
     return exact_dedup.mark_copies(read_table(spark, data_dir, "documents"))
