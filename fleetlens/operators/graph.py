@@ -2,7 +2,7 @@
 
 Vertices are ``(id STRING, label, ...)`` and edges ``(src STRING, dst STRING, ...)``.  Iterative
 algorithms loop on the Spark driver, reading back one small value per round, and cut their lineage
-with ``DataFrame.checkpoint`` in the cluster's checkpoint folder.
+with tables in the cluster's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.session import broadcast_if_small, ensure_checkpoint_dir
+from fleetlens.session import broadcast_if_small, ensure_checkpoint_dir, scratch_path
+from fleetlens.sources.tables import write_table
 
 # Largest number of members of one neighbour list handled by a single join key in shared_neighbors.
 SHARED_BLOCK_SIZE = 1024
@@ -202,35 +203,29 @@ def bfs_distances(vertices: DataFrame, edges: DataFrame, source: str, max_hops:
     return out.select("vertex", F.col("hops").cast("int"))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int = 64) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Component of every vertex, named by its smallest id: (vertex, component).
 
-    Large-star / small-star rounds (Kiveris et al., 2014) turn every component into a star around
-    its smallest vertex in O(log² n) rounds; each round is checkpointed.  Raises if not converged.
+    Every vertex starts with its own id as its label.  In each round, a vertex and the vertex that its label names
+    take the smallest label among its neighbours, and every vertex then takes its label's label.  That ends after
+    about log n rounds, when no label changes.  Each round's labels are written to the shared folder: this cuts the lineage, and as
+    the rows are then shuffled anew for every join, adaptive execution can split those of a hot vertex.
     """
-    ensure_checkpoint_dir(vertices.sparkSession)
-    pairs = undirected_pairs(edges).checkpoint()
-    for _ in range(max_iter):
-        both = _both_ways(pairs)
-        # large star: connect every larger neighbour of u to the smallest vertex of u's neighbourhood
-        low = both.groupBy("u").agg(F.min("v").alias("_m")).select("u", F.least("u", "_m").alias("m"))
-        large = both.where(F.col("v") > F.col("u")).join(low, "u").select(F.col("v").alias("src"), F.col("m").alias("dst"))
-        large = undirected_pairs(large)
-        # small star: connect u and its smaller neighbours to the smallest of them
-        both2 = _both_ways(large)
-        smaller = both2.where(F.col("v") < F.col("u"))
-        low2 = smaller.groupBy("u").agg(F.min("v").alias("m"))
-        small = smaller.join(low2, "u").select(F.col("v").alias("src"), F.col("m").alias("dst")).unionByName(
-            low2.select(F.col("u").alias("src"), F.col("m").alias("dst"))
-        )
-        nxt = undirected_pairs(small).checkpoint()
-        diff = nxt.select("a", "b", F.lit(1).alias("_n")).join(pairs.select("a", "b", F.lit(1).alias("_o")), ["a", "b"], "full_outer")
-        if diff.where(F.col("_n").isNull() | F.col("_o").isNull()).isEmpty():
-            pairs = nxt
+    spark = vertices.sparkSession
+    both = write_table(_both_ways(undirected_pairs(edges)), scratch_path(spark, "edges"))
+    labels = both.select(F.col("u").alias("vertex"), F.col("u").alias("label")).distinct()
+    while True:
+        labels = write_table(labels, scratch_path(spark, "labels"))
+        near = both.join(labels, F.col("u") == F.col("vertex")).groupBy(F.col("v").alias("near")).agg(F.min("label").alias("low"))
+        step = labels.join(near, F.col("vertex") == F.col("near")).select("vertex", "label", F.least("label", "low").alias("low"))
+        own = step.select("vertex", "low", F.col("label").alias("was"))
+        named = step.where("low < label").select(F.col("label").alias("vertex"), "low", F.lit(None).cast(step.schema["label"].dataType).alias("was"))
+        hooked = own.unionByName(named).groupBy("vertex").agg(F.min("low").alias("label"), F.min("was").alias("was"))
+        hooked = write_table(hooked, scratch_path(spark, "hooked"))
+        if hooked.where("label < was").isEmpty():
             break
-        pairs = nxt
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_iter} rounds")
-    center = pairs.groupBy(F.col("b").alias("vertex")).agg(F.min("a").alias("component"))
-    out = vertices.select(F.col("id").alias("vertex")).distinct().join(center, "vertex", "left")
+        root = hooked.select(F.col("vertex").alias("root"), F.col("label").alias("top"))
+        labels = hooked.join(root, F.col("label") == F.col("root")).select("vertex", F.col("top").alias("label"))
+    found = labels.withColumnRenamed("label", "component")
+    out = vertices.select(F.col("id").alias("vertex")).distinct().join(found, "vertex", "left")
     return out.select("vertex", F.coalesce("component", "vertex").alias("component"))
