@@ -7,9 +7,10 @@ and all such pairs share a key.  Pairs at the similarity threshold differ in 8 s
 share a key with a probability of 0.99998.
 
 All pairs that share a key would be too many where thousands of documents resemble each other.  Equal sets are therefore
-joined first, and each key then links its documents to one of them, in several rounds with changing choices.  Every link is confirmed on the
-full sets.  Keys whose documents are all connected by then need no further work; in the others, every pair that is not
-connected yet is confirmed.  The components are thus the same as with all pairs.
+joined first, and each key then links its documents to a few of them, in several rounds with changing choices.  Every link is
+confirmed on the full sets.  Keys whose documents are all connected by then need no further work; in the others, every pair that
+is not connected yet is confirmed unless 96 further symbols show that it is far below the threshold.  The components are thus
+the same as with all pairs.
 """
 
 from __future__ import annotations
@@ -28,14 +29,18 @@ from fleetlens.session import ensure_checkpoint_dir
 WORDS = 5
 SIMILARITY_PERCENT = 75
 SYMBOLS, CHUNK = 32, 4
-# Rounds that link each key's documents to one of them before the remaining pairs are listed.
-HUB_ROUNDS = 3
+# To how many of its documents each key links the others, round by round, before the remaining pairs are listed.
+HUBS = (1, 4, 4)
+# Further symbols, of 8 bits.  Pairs at the threshold differ in 24 of them on average, and in over 40 once in 10,000 cases.
+CHECK_SYMBOLS, MOST_DIFFERENT = 96, 40
 
 _MIX = np.random.default_rng(20_260_101)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _WORD_FACTORS = _MIX.integers(1, 1 << 63, WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
-_MASKS = _MIX.integers(0, 1 << 63, SYMBOLS, np.uint64)
-_FACTORS = _MIX.integers(1, 1 << 63, SYMBOLS, np.uint64) * np.uint64(2) + np.uint64(1)
+_MASKS = _MIX.integers(0, 1 << 63, SYMBOLS + CHECK_SYMBOLS, np.uint64)
+_FACTORS = _MIX.integers(1, 1 << 63, SYMBOLS + CHECK_SYMBOLS, np.uint64) * np.uint64(2) + np.uint64(1)
+
+_FLIPS = [int(x) for x in _MIX.integers(0, 1 << 62, sum(HUBS))]
 
 
 def _scramble(x: np.ndarray) -> np.ndarray:
@@ -69,13 +74,14 @@ def shingle_hashes(text: str, powers: tuple[np.ndarray, np.ndarray]) -> np.ndarr
     return np.unique(_scramble(total))
 
 
-def signature(hashes: np.ndarray) -> np.ndarray:
-    """MinHash symbols of 16 bits."""
-    least = np.full(SYMBOLS, np.iinfo(np.uint64).max, np.uint64)
+def signature(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The MinHash symbols of 16 bits, and the further ones of 8 bits, eight to a number."""
+    least = np.full(len(_MASKS), np.iinfo(np.uint64).max, np.uint64)
     for start in range(0, len(hashes), 4_096):
         part = hashes[start : start + 4_096, None]
         least = np.minimum(least, ((part ^ _MASKS) * _FACTORS).min(axis=0))
-    return (_scramble(least) & np.uint64(0xFFFF)).astype(np.int32)
+    symbols = _scramble(least) & np.uint64(0xFFFF)
+    return symbols[:SYMBOLS].astype(np.int32), symbols[SYMBOLS:].astype(np.uint8).view(np.int64)
 
 
 def _each_text(batches: Iterator[pa.Array]) -> Iterator[list[np.ndarray]]:
@@ -91,20 +97,22 @@ def _each_text(batches: Iterator[pa.Array]) -> Iterator[list[np.ndarray]]:
 
 
 def sketch(text: Column) -> Column:
-    """Number of shingles, a digest of the set, and its signature."""
+    """Number of shingles, a digest of the set, its signature and the further symbols."""
 
-    @F.arrow_udf("struct<n: long, content: binary, symbols: array<int>>")
+    @F.arrow_udf("struct<n: long, content: binary, symbols: array<int>, checks: array<long>>")
     def sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         from hashlib import blake2b
 
         for sets in _each_text(batches):
+            symbols, checks = zip(*map(signature, sets), strict=True) if sets else ((), ())
             yield pa.StructArray.from_arrays(
                 [
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                    pa.array([signature(s) for s in sets], pa.list_(pa.int32())),
+                    pa.array(symbols, pa.list_(pa.int32())),
+                    pa.array(checks, pa.list_(pa.int64())),
                 ],
-                ["n", "content", "symbols"],
+                ["n", "content", "symbols", "checks"],
             )
 
     return sketches(text)
@@ -134,6 +142,17 @@ def index_keys(symbols: Column) -> Column:
     return F.array(*keys)
 
 
+def different(a: Column, b: Column) -> Column:
+    """In how many of the further symbols two documents differ."""
+    total = F.lit(0)
+    for i in range(CHECK_SYMBOLS // 8):
+        bits = a[i].bitwiseXOR(b[i])
+        for shift in (4, 2, 1):  # gather each symbol's bits in its lowest one
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
+        total = total + F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
+    return total
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The (src, dst) pairs whose full shingle sets are similar enough."""
     left = sets.select(F.col("id").alias("src"), F.col("hashes").alias("a"))
@@ -150,26 +169,29 @@ def _labelled(rows: DataFrame, links: DataFrame) -> DataFrame:
     return rows.join(found, F.col("id") == F.col("vertex"), "left").select("key", "id", F.coalesce("component", "id").alias("label"))
 
 
-def similar_links(rows: DataFrame, sets: DataFrame) -> DataFrame:
+def similar_links(rows: DataFrame, checks: DataFrame, sets: DataFrame) -> DataFrame:
     """Links (src, dst) that connect all similar documents among those that share a key in ``rows`` (key, id)."""
-    links = None
+    links, flips = None, iter(_FLIPS)
     rows = rows.withColumn("label", F.col("id"))
-    for turn in range(HUB_ROUNDS + 1):
-        # The document whose id comes first after flipping some bits is another one in each round.
-        flip = F.lit(0x2AAAAAAAAAAAAAAA >> (turn * 7) if turn else 0).cast("long")
-        keys = rows.groupBy("key").agg(
-            F.min(F.col("id").bitwiseXOR(flip)).bitwiseXOR(flip).alias("hub"), F.min("label").alias("low"), F.max("label").alias("high")
-        )
-        open_keys = written(keys.where("low < high").select(F.col("key").alias("open"), "hub"), "near-keys")
-        rows = written(rows.join(open_keys, F.col("key") == F.col("open")).drop("open"), "near-rows")
-        if turn < HUB_ROUNDS:
-            pairs = rows.where("id != hub").select(F.col("hub").alias("src"), F.col("id").alias("dst"))
+    for hubs in (*HUBS, 0):
+        # The document whose id comes first after flipping some bits is another one for each flip.
+        first = [F.col("id").bitwiseXOR(F.lit(next(flips))) for _ in range(hubs)]
+        chosen = [F.struct(F.min_by("id", x).alias("id"), F.min_by("label", x).alias("label")) for x in first]
+        keys = rows.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.array_distinct(F.array(*chosen)).alias("hubs"))
+        open_keys = written(keys.where("low < high").select(F.col("key").alias("open"), "hubs"), "near-keys")
+        rows = rows.join(open_keys, F.col("key") == F.col("open"))
+        if hubs:
+            rows = written(rows.select("key", "id", "label", "hubs"), "near-rows")
+            pairs = rows.select("id", "label", F.explode("hubs").alias("hub")).where("label != hub.label").select(F.col("hub.id").alias("src"), F.col("id").alias("dst"))
         else:
-            other = rows.select(F.col("key").alias("same"), F.col("id").alias("dst"), F.col("label").alias("its"))
-            pairs = rows.join(other, (F.col("key") == F.col("same")) & (F.col("label") < F.col("its"))).select(F.col("id").alias("src"), "dst")
+            left = written(rows.join(checks, F.col("id") == F.col("first")).select("key", "id", "label", "checks"), "near-rows")
+            right = left.select(*[F.col(c).alias(f"other_{c}") for c in left.columns])
+            close = different(F.col("checks"), F.col("other_checks")) <= MOST_DIFFERENT
+            pairs = left.join(right, (F.col("key") == F.col("other_key")) & (F.col("label") < F.col("other_label")) & close)
+            pairs = pairs.select(F.col("id").alias("src"), F.col("other_id").alias("dst"))
         fresh = written(confirmed(pairs.distinct(), sets), "near-links")
         links = fresh if links is None else links.unionByName(fresh)
-        if turn < HUB_ROUNDS:
+        if hubs:
             if rows.isEmpty():
                 break
             rows = _labelled(rows.select("key", "id"), links)
@@ -185,16 +207,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), text_of(text_col).alias("text"))
-    rows = texts.select("id", sketch(F.col("text")).alias("sketch")).select("id", "sketch.*").checkpoint()
+    rows = texts.select("id", sketch(F.col("text")).alias("sketch")).select("id", "sketch.*")
+    rows = written(rows, "near-sketches")
     # Equal sets are one class, named by its smallest id.
-    classes = rows.where("n > 0 AND id IS NOT NULL").groupBy("content").agg(F.min("id").alias("first"), F.first("symbols").alias("symbols"))
+    classes = rows.where("n > 0 AND id IS NOT NULL").groupBy("content").agg(F.min("id").alias("first"), F.first("symbols").alias("symbols"), F.first("checks").alias("checks"))
     classes = written(classes, "near-classes")
     keyed = classes.select(F.col("first").alias("id"), F.explode(index_keys(F.col("symbols"))).alias("key"))
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("key").alias("shared"))
     keyed = written(keyed.join(written(shared, "near-shared"), F.col("key") == F.col("shared")).select("key", "id"), "near-keyed")
     involved = keyed.select("id").distinct().hint("shuffle_hash")
     sets = written(texts.join(involved, "id", "left_semi").select("id", shingle_set(F.col("text")).alias("hashes")), "near-sets")
-    links = similar_links(keyed, sets)
+    links = similar_links(keyed, classes.select("first", "checks"), sets)
     found = connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")), links)
     found = classes.join(found, F.col("first") == F.col("vertex"), "left").select("content", F.coalesce("component", "first").alias("component"))
     found = written(found.withColumnRenamed("content", "class"), "near-components")
