@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import byte_bpe, exact_dedup, mixing, near_dedup, token_counts, toxicity, vector_search
+from fleetlens.llm import byte_bpe, exact_dedup, lm_scoring, mixing, near_dedup, secrets, token_counts, toxicity, vector_search
 from fleetlens.session import scratch_path
 from fleetlens.sources.tables import read_table
 
@@ -26,6 +26,28 @@ def _tokenizer(file: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], file)
 
 
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: how many of each kind, all spans, and a digest of those that the patterns find."""
+    found = secrets.find_secrets(read_table(spark, data_dir, "documents"))
+    names = F.array(*[F.lit(kind) for kind in secrets.KINDS])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s.kind], s.start, s.end)), ",")
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long")
+
+    base = F.filter("spans", lambda s: s.kind < 3)
+    return found.select(
+        "doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+    )
+
+
+def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well every document's words follow each other, judged by the whole corpus."""
+    return lm_scoring.score_texts(read_table(spark, data_dir, "documents"))
+
+
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, cache: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds the context.  Without ``cache`` the cache starts empty."""
     counts = token_counts.count_tokens(
