@@ -33,7 +33,8 @@ def test_patterns_and_added_spans(spark):
     got = {r.doc_id: [tuple(s) for s in r.spans] for r in secrets.find_secrets(docs).collect()}
     assert len(got) == len(rows) + len(odd)
     assert got[900] == got[901] == got[903] == got[906] == []
-    assert got[902] == [(0, 16, 32), (1, 34, 54)]
+    password, access = odd[902].index("password"), odd[902].index("AKIA")
+    assert got[902] == [(0, password, password + len("password='abcdef")), (1, access, access + 20)]
     start = odd[904].index('"') + 1
     assert got[904] == [(3, start, start + 36)]
     assert got[905] == [(2, 500_000, 500_040)]
