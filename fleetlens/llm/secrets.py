@@ -24,7 +24,9 @@ CANDIDATE = r"[A-Za-z0-9+/_.=-]{8,}"
 # Documents with candidates that the field is trained on at most: those with the smallest hashes.
 MAX_TRAINING = 3_000
 FEATURES = 1 << 14
-BEGIN, INSIDE, OUTSIDE = range(3)
+# Features of fewer sampled tokens are not learnt: they would only tell apart secrets that the patterns miss.
+LEAST_TOKENS = 5
+BEGIN, INSIDE, OUTSIDE, UNKNOWN = range(4)
 
 SPAN = "array<struct<kind: int, start: int, end: int>>"
 TOKENS = "array<struct<start: int, end: int, follows: boolean, tag: int, features: array<int>>>"
@@ -72,7 +74,9 @@ def candidates(text: str, spans: list[tuple[int, int, int]], pattern) -> list[di
             whole = [f"line length {min(9, len(text) // lines // 40)}", f"code {text.count('{') + text.count(';') > lines // 2}"]
         start, end = m.span()
         holder = next((s for s in spans if s[1] < end and start < s[2]), None)
-        tag = OUTSIDE if holder is None else INSIDE if holder == inside else BEGIN
+        tag = INSIDE if holder and holder == inside else BEGIN if holder else OUTSIDE
+        if tag == OUTSIDE and text[max(0, start - 3) : start].rstrip("\"' ")[-1:] in ("=", ":"):
+            tag = UNKNOWN  # an assigned value may be a secret that the patterns miss, so nothing is learnt from it
         features = sorted({crc32(name.encode()) % FEATURES for name in _names(text, start, end, whole)})
         out.append({"start": start, "end": end, "follows": start - last <= 2, "tag": tag, "features": features})
         last, inside = end, holder
@@ -88,7 +92,7 @@ class Field:
         self.barred[OUTSIDE, INSIDE] = -1e9
 
     def emissions(self, chain: list[list[int]]) -> np.ndarray:
-        scores = np.stack([self.weights[f].sum(axis=0) for f in chain])
+        scores = np.stack([self.weights[np.array(f, int)].sum(axis=0) for f in chain])
         scores[0, INSIDE] = -1e9
         return scores
 
@@ -171,8 +175,11 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = written(docs.select(F.col(id_col).alias("id"), _scan(F.col(text_col)).alias("found")).select("id", "found.*"), "secret-candidates")
     sample = rows.where("size(tokens) > 0").orderBy(F.xxhash64("id"), "id").limit(MAX_TRAINING).select(F.slice("tokens", 1, 200).alias("tokens")).collect()
     chains = [chain for row in sample for chain in _chains([t.asDict() for t in row.tokens])]
+    chains = [chain for chain in chains if all(token["tag"] != UNKNOWN for token in chain)]
     seen = {token["tag"] for chain in chains for token in chain}
-    field = Field().fit([([t["features"] for t in c], [t["tag"] for t in c]) for c in chains]) if {BEGIN, OUTSIDE} <= seen else None
+    uses = np.bincount(np.array([f for chain in chains for token in chain for f in token["features"]], int), minlength=FEATURES)
+    examples = [([[f for f in t["features"] if uses[f] >= LEAST_TOKENS] for t in c], [t["tag"] for t in c]) for c in chains]
+    field = Field().fit(examples) if {BEGIN, OUTSIDE} <= seen else None
 
     @F.arrow_udf(SPAN)
     def tag(bases: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

@@ -38,7 +38,8 @@ def test_patterns_and_added_spans(spark):
     start = odd[904].index('"') + 1
     assert got[904] == [(3, start, start + 36)]
     assert got[905] == [(2, 500_000, 500_040)]
-    assert all(len(got[i]) == 1 and got[i][0][0] == 0 for i, *_ in rows)
+    for i, *_ in rows:  # a key may also hold a long hexadecimal run
+        assert [kind for kind, *_ in got[i] if kind != 2] == [0]
     assert secrets.find_secrets(docs.where("false")).collect() == []
 
 
