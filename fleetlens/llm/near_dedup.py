@@ -9,8 +9,9 @@ share a key with a probability of 0.99998.
 All pairs that share a key would be too many where thousands of documents resemble each other.  Equal sets are therefore
 joined first, and each key then links its documents to a few of them, in several rounds with changing choices.  Every link is
 confirmed on the full sets.  Keys whose documents are all connected by then need no further work; in the others, every pair that
-is not connected yet is confirmed unless 96 further symbols show that it is far below the threshold.  The components are thus
-the same as with all pairs.
+is not connected yet is confirmed, at the first key that it shares, unless the sizes of its sets or 1,024 further symbols of one bit
+show that it is below the threshold.  Only the documents left by then need those symbols.  The components are thus the same
+as with all pairs.
 """
 
 from __future__ import annotations
@@ -31,14 +32,14 @@ SIMILARITY_PERCENT = 75
 SYMBOLS, CHUNK = 32, 4
 # To how many of its documents each key links the others, round by round, before the remaining pairs are listed.
 HUBS = (1, 4, 4)
-# Further symbols, of 8 bits.  Pairs at the threshold differ in 24 of them on average, and in over 40 once in 10,000 cases.
-CHECK_SYMBOLS, MOST_DIFFERENT = 96, 40
+# Further symbols, of one bit.  Pairs at the threshold differ in 128 of them on average, and in over 176 less than once in 100,000 cases.
+CHECK_BITS, MOST_DIFFERENT = 1_024, 176
 
 _MIX = np.random.default_rng(20_260_101)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _WORD_FACTORS = _MIX.integers(1, 1 << 63, WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
-_MASKS = _MIX.integers(0, 1 << 63, SYMBOLS + CHECK_SYMBOLS, np.uint64)
-_FACTORS = _MIX.integers(1, 1 << 63, SYMBOLS + CHECK_SYMBOLS, np.uint64) * np.uint64(2) + np.uint64(1)
+_MASKS = _MIX.integers(0, 1 << 63, SYMBOLS + CHECK_BITS, np.uint64)
+_FACTORS = _MIX.integers(1, 1 << 63, SYMBOLS + CHECK_BITS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 _FLIPS = [int(x) for x in _MIX.integers(0, 1 << 62, sum(HUBS))]
 
@@ -74,14 +75,19 @@ def shingle_hashes(text: str, powers: tuple[np.ndarray, np.ndarray]) -> np.ndarr
     return np.unique(_scramble(total))
 
 
-def signature(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The MinHash symbols of 16 bits, and the further ones of 8 bits, eight to a number."""
-    least = np.full(len(_MASKS), np.iinfo(np.uint64).max, np.uint64)
-    for start in range(0, len(hashes), 4_096):
-        part = hashes[start : start + 4_096, None]
-        least = np.minimum(least, ((part ^ _MASKS) * _FACTORS).min(axis=0))
-    symbols = _scramble(least) & np.uint64(0xFFFF)
-    return symbols[:SYMBOLS].astype(np.int32), symbols[SYMBOLS:].astype(np.uint8).view(np.int64)
+def min_hashes(hashes: np.ndarray, which: slice) -> np.ndarray:
+    """For each of the chosen hash functions, the scrambled least value over the set."""
+    masks, factors = _MASKS[which], _FACTORS[which]
+    least = np.full(len(masks), np.iinfo(np.uint64).max, np.uint64)
+    for start in range(0, len(hashes), 1_024):
+        part = hashes[start : start + 1_024, None]
+        least = np.minimum(least, ((part ^ masks) * factors).min(axis=0))
+    return _scramble(least)
+
+
+def signature(hashes: np.ndarray) -> np.ndarray:
+    """The MinHash symbols of 16 bits."""
+    return (min_hashes(hashes, slice(SYMBOLS)) & np.uint64(0xFFFF)).astype(np.int32)
 
 
 def _each_text(batches: Iterator[pa.Array]) -> Iterator[list[np.ndarray]]:
@@ -97,22 +103,20 @@ def _each_text(batches: Iterator[pa.Array]) -> Iterator[list[np.ndarray]]:
 
 
 def sketch(text: Column) -> Column:
-    """Number of shingles, a digest of the set, its signature and the further symbols."""
+    """Number of shingles, a digest of the set and its signature."""
 
-    @F.arrow_udf("struct<n: long, content: binary, symbols: array<int>, checks: array<long>>")
+    @F.arrow_udf("struct<n: long, content: binary, symbols: array<int>>")
     def sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         from hashlib import blake2b
 
         for sets in _each_text(batches):
-            symbols, checks = zip(*map(signature, sets), strict=True) if sets else ((), ())
             yield pa.StructArray.from_arrays(
                 [
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                    pa.array(symbols, pa.list_(pa.int32())),
-                    pa.array(checks, pa.list_(pa.int64())),
+                    pa.array([signature(s) for s in sets], pa.list_(pa.int32())),
                 ],
-                ["n", "content", "symbols", "checks"],
+                ["n", "content", "symbols"],
             )
 
     return sketches(text)
@@ -142,15 +146,23 @@ def index_keys(symbols: Column) -> Column:
     return F.array(*keys)
 
 
-def different(a: Column, b: Column) -> Column:
-    """In how many of the further symbols two documents differ."""
-    total = F.lit(0)
-    for i in range(CHECK_SYMBOLS // 8):
-        bits = a[i].bitwiseXOR(b[i])
-        for shift in (4, 2, 1):  # gather each symbol's bits in its lowest one
-            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
-        total = total + F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
-    return total
+def check_bits(hashes: Column) -> Column:
+    """The further symbols of a set of shingle hashes, 64 to a number."""
+
+    @F.arrow_udf("array<long>")
+    def bits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            sets = (np.asarray(s.values).view(np.uint64) for s in batch)
+            ones = (min_hashes(s, slice(SYMBOLS, None)) & np.uint64(1) for s in sets)
+            yield pa.array([np.packbits(x.astype(np.uint8)).view(np.int64) for x in ones], pa.list_(pa.int64()))
+
+    return bits(hashes)
+
+
+def maybe_similar(a: Column, b: Column) -> Column:
+    """Whether the sizes and further symbols of two sets (structs of n, bits) allow that they are similar enough."""
+    differing = sum((F.bit_count(a.bits[i].bitwiseXOR(b.bits[i])) for i in range(CHECK_BITS // 64)), F.lit(0))
+    return (F.least(a.n, b.n) * 100 >= F.greatest(a.n, b.n) * SIMILARITY_PERCENT) & (differing <= MOST_DIFFERENT)
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -169,7 +181,7 @@ def _labelled(rows: DataFrame, links: DataFrame) -> DataFrame:
     return rows.join(found, F.col("id") == F.col("vertex"), "left").select("key", "id", F.coalesce("component", "id").alias("label"))
 
 
-def similar_links(rows: DataFrame, checks: DataFrame, sets: DataFrame) -> DataFrame:
+def similar_links(rows: DataFrame, symbols: DataFrame, sets: DataFrame) -> DataFrame:
     """Links (src, dst) that connect all similar documents among those that share a key in ``rows`` (key, id)."""
     links, flips = None, iter(_FLIPS)
     rows = rows.withColumn("label", F.col("id"))
@@ -184,9 +196,15 @@ def similar_links(rows: DataFrame, checks: DataFrame, sets: DataFrame) -> DataFr
             rows = written(rows.select("key", "id", "label", "hubs"), "near-rows")
             pairs = rows.select("id", "label", F.explode("hubs").alias("hub")).where("label != hub.label").select(F.col("hub.id").alias("src"), F.col("id").alias("dst"))
         else:
-            left = written(rows.join(checks, F.col("id") == F.col("first")).select("key", "id", "label", "checks"), "near-rows")
+            rows = written(rows.select("key", "id", "label"), "near-rows")
+            rest = sets.join(rows.select("id").distinct().hint("shuffle_hash"), "id", "left_semi")
+            rest = rest.select("id", F.struct(F.size("hashes").alias("n"), check_bits(F.col("hashes")).alias("bits")).alias("about"))
+            rest = written(rest.join(symbols.select(F.col("first").alias("id"), index_keys(F.col("symbols")).alias("keys")), "id"), "near-rest")
+            left = written(rows.join(rest, "id"), "near-compared")
             right = left.select(*[F.col(c).alias(f"other_{c}") for c in left.columns])
-            close = different(F.col("checks"), F.col("other_checks")) <= MOST_DIFFERENT
+            # A pair that shares several keys is taken at the smallest.  Where that key was left out above, the pair is connected.
+            first_key = F.array_min(F.array_intersect("keys", "other_keys")) == F.col("key")
+            close = maybe_similar(F.col("about"), F.col("other_about")) & first_key
             pairs = left.join(right, (F.col("key") == F.col("other_key")) & (F.col("label") < F.col("other_label")) & close)
             pairs = pairs.select(F.col("id").alias("src"), F.col("other_id").alias("dst"))
         fresh = written(confirmed(pairs.distinct(), sets), "near-links")
@@ -210,14 +228,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = texts.select("id", sketch(F.col("text")).alias("sketch")).select("id", "sketch.*")
     rows = written(rows, "near-sketches")
     # Equal sets are one class, named by its smallest id.
-    classes = rows.where("n > 0 AND id IS NOT NULL").groupBy("content").agg(F.min("id").alias("first"), F.first("symbols").alias("symbols"), F.first("checks").alias("checks"))
+    classes = rows.where("n > 0 AND id IS NOT NULL").groupBy("content").agg(F.min("id").alias("first"), F.first("symbols").alias("symbols"))
     classes = written(classes, "near-classes")
     keyed = classes.select(F.col("first").alias("id"), F.explode(index_keys(F.col("symbols"))).alias("key"))
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("key").alias("shared"))
     keyed = written(keyed.join(written(shared, "near-shared"), F.col("key") == F.col("shared")).select("key", "id"), "near-keyed")
     involved = keyed.select("id").distinct().hint("shuffle_hash")
     sets = written(texts.join(involved, "id", "left_semi").select("id", shingle_set(F.col("text")).alias("hashes")), "near-sets")
-    links = similar_links(keyed, classes.select("first", "checks"), sets)
+    links = similar_links(keyed, classes.select("first", "symbols"), sets)
     found = connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")), links)
     found = classes.join(found, F.col("first") == F.col("vertex"), "left").select("content", F.coalesce("component", "first").alias("component"))
     found = written(found.withColumnRenamed("content", "class"), "near-components")
