@@ -9,7 +9,7 @@ share a key with a probability of 0.99998.
 All pairs that share a key would be too many where thousands of documents resemble each other.  Equal sets are therefore
 joined first, and each key then links its documents to a few of them, in several rounds with changing choices.  Every link is
 confirmed on the full sets.  Keys whose documents are all connected by then need no further work; in the others, every pair that
-is not connected yet is confirmed, at the first key that it shares, unless the sizes of its sets or 1,024 further symbols of one bit
+is not connected yet is confirmed, at the first key that it shares, unless the sizes of its sets or 2,048 further symbols of one bit
 show that it is below the threshold.  Only the documents left by then need those symbols.  The components are thus the same
 as with all pairs.
 """
@@ -31,9 +31,11 @@ WORDS = 5
 SIMILARITY_PERCENT = 75
 SYMBOLS, CHUNK = 32, 4
 # To how many of its documents each key links the others, round by round, before the remaining pairs are listed.
-HUBS = (1, 4, 4)
-# Further symbols, of one bit.  Pairs at the threshold differ in 128 of them on average, and in over 176 less than once in 100,000 cases.
-CHECK_BITS, MOST_DIFFERENT = 1_024, 176
+HUBS = (1, 2)
+# Further symbols, of one bit.  Pairs at the threshold differ in 256 of them on average, and in over 320 about once in 100,000 cases.
+CHECK_BITS, MOST_DIFFERENT = 2_048, 320
+# The same for the first half of them.  They are compared first, in few instructions, as most pairs differ in too many.
+FIRST_BITS, FIRST_DIFFERENT = 1_024, 176
 
 _MIX = np.random.default_rng(20_260_101)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -79,8 +81,8 @@ def min_hashes(hashes: np.ndarray, which: slice) -> np.ndarray:
     """For each of the chosen hash functions, the scrambled least value over the set."""
     masks, factors = _MASKS[which], _FACTORS[which]
     least = np.full(len(masks), np.iinfo(np.uint64).max, np.uint64)
-    for start in range(0, len(hashes), 1_024):
-        part = hashes[start : start + 1_024, None]
+    for start in range(0, len(hashes), 512):
+        part = hashes[start : start + 512, None]
         least = np.minimum(least, ((part ^ masks) * factors).min(axis=0))
     return _scramble(least)
 
@@ -161,8 +163,10 @@ def check_bits(hashes: Column) -> Column:
 
 def maybe_similar(a: Column, b: Column) -> Column:
     """Whether the sizes and further symbols of two sets (structs of n, bits) allow that they are similar enough."""
-    differing = sum((F.bit_count(a.bits[i].bitwiseXOR(b.bits[i])) for i in range(CHECK_BITS // 64)), F.lit(0))
-    return (F.least(a.n, b.n) * 100 >= F.greatest(a.n, b.n) * SIMILARITY_PERCENT) & (differing <= MOST_DIFFERENT)
+    first = sum((F.bit_count(a.bits[i].bitwiseXOR(b.bits[i])) for i in range(FIRST_BITS // 64)), F.lit(0))
+    all_bits = F.aggregate(F.zip_with(a.bits, b.bits, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    sizes = F.least(a.n, b.n) * 100 >= F.greatest(a.n, b.n) * SIMILARITY_PERCENT
+    return sizes & (first <= FIRST_DIFFERENT) & (all_bits <= MOST_DIFFERENT)
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
