@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.sources.tables import existing_table
+
 
 def _fields(struct_col: str, fields: Sequence[str]) -> Column:
     return F.struct(*[F.col(f"{struct_col}.{f}").alias(f) for f in fields])
@@ -87,13 +89,11 @@ def upsert_latest(batch: DataFrame, root: str, key: str, order: Sequence[str]) -
     snapshot and appends the next one, so a failed write never damages the current snapshot.
     """
     spark = batch.sparkSession
-    try:
-        history = spark.read.parquet(root)
-        latest = history.agg(F.max("version")).first()[0]
-    except Exception:  # no snapshot yet
-        history, latest = None, None
+    history = existing_table(spark, root)
+    latest = history.agg(F.max("version")).first()[0] if history is not None else None
     current = history.where(F.col("version") == latest).drop("version") if latest is not None else None
     merged = merge_latest([current, batch.select(*(current.columns if current is not None else batch.columns))], key, order)
     version = 1 if latest is None else latest + 1
-    merged.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(root)
-    return spark.read.parquet(root).where(F.col("version") == version).drop("version")
+    snapshot = merged.withColumn("version", F.lit(version))
+    snapshot.write.mode("append").partitionBy("version").parquet(root)
+    return spark.read.schema(snapshot.schema).parquet(root).where(F.col("version") == version).drop("version")

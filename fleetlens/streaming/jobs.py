@@ -17,12 +17,10 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from fleetlens.operators.versions import upsert_latest
 from fleetlens.session import scratch_path
 from fleetlens.sources.documents import TRIPS, VEHICLES, line_verdicts, load_lines
-from fleetlens.sources.tables import stream_table
+from fleetlens.sources.tables import existing_table, stream_table
 
 # Hours are carried as integer billionths so retractions cancel exactly.
 _HOUR_SCALE = 1_000_000_000
-# How long after a trip day its on-time rows may still arrive, plus margin, for de-duplication state.
-DEDUP_HORIZON = "30 days"
 
 
 def _run(query) -> None:
@@ -33,16 +31,13 @@ def _run(query) -> None:
 
 def _committed(spark: SparkSession, path: str) -> bool:
     """True when a Parquet output with at least one row was committed at ``path``."""
-    try:
-        return not spark.read.parquet(path).isEmpty()
-    except Exception:  # nothing committed there
-        return False
+    table = existing_table(spark, path)
+    return table is not None and not table.isEmpty()
 
 
 def _read_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        history = spark.read.parquet(root)
-    except Exception:  # nothing written yet
+    history = existing_table(spark, root)
+    if history is None:
         return None
     latest = history.agg(F.max("version")).first()[0]
     return history.where(F.col("version") == latest).drop("version")
@@ -104,8 +99,8 @@ def streaming_trips_per_day(spark: SparkSession, data_dir: str, out_dir: str | N
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct on-time trips per trip date, with late rows (7+ days after the trip day) set aside.
 
-    On-time rows are de-duplicated on (trip_date, id) by Spark's watermarked state and counted by a
-    streaming aggregation; late rows go to a Parquet side table through an exactly-once file sink.
+    On-time rows are de-duplicated on (trip_date, id) and counted by a streaming aggregation.  That state never
+    expires, as a trip may be sent again at any time; use a state store on disk for long runs.  Late rows go to a Parquet side table through an exactly-once file sink.
     """
     root = out_dir or scratch_path(spark, "trips_per_day_stream")
     docs = stream_table(spark, data_dir, "trip_docs", max_files_per_trigger)
@@ -121,7 +116,7 @@ def streaming_trips_per_day(spark: SparkSession, data_dir: str, out_dir: str | N
         .option("checkpointLocation", f"{root}/_checkpoint_late").trigger(availableNow=True).start()
     )
     counts = (
-        on_time.withWatermark("loaded_at", DEDUP_HORIZON).dropDuplicatesWithinWatermark(["trip_date", "id"])
+        on_time.dropDuplicates(["trip_date", "id"])
         .groupBy("trip_date").agg(F.count(F.lit(1)).alias("trips"))
     )
 
@@ -137,9 +132,8 @@ def streaming_trips_per_day(spark: SparkSession, data_dir: str, out_dir: str | N
     daily = _read_snapshot(spark, f"{root}/daily_counts")
     if daily is None:
         daily = spark.createDataFrame([], "trip_date date, trips bigint")
-    try:
-        late_rows = spark.read.parquet(f"{root}/late_rows")
-    except Exception:  # no late row yet
+    late_rows = existing_table(spark, f"{root}/late_rows")
+    if late_rows is None:
         late_rows = spark.createDataFrame([], "id bigint, loaded_at timestamp_ntz, trip_date date")
     late_counts = late_rows.groupBy("trip_date").agg(F.count(F.lit(1)).alias("late_rows"))
     return daily.select("trip_date", "trips").join(late_counts, "trip_date", "full_outer").select(
@@ -210,53 +204,29 @@ def streaming_hours_per_vehicle(spark: SparkSession, data_dir: str, out_dir: str
 # ----------------------------------------------------------------------------- ingest monitor
 
 
-def _window_counts(lines: DataFrame) -> DataFrame:
-    verdicts = line_verdicts(lines)
-    return verdicts.select(F.col("file"), F.col("received_at").cast("timestamp").alias("_ts"), F.col("reason").isNull().alias("_ok"))
-
-
 def ingest_monitor_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines received, accepted and rejected per file in hourly windows of arrival time.
 
-    The streaming query emits each window once the watermark (arrival time) has passed its end.
-    When the available lines are drained, the windows still open are computed from the lines
-    that arrived after the final watermark, so the returned table covers every window.
+    Every window stays in the stream's state, as hours are few, so files may land in any order.  A micro-batch
+    updates the windows that it changes in the table of windows; a window is complete once a later one exists.
     """
     root = out_dir or scratch_path(spark, "ingest_monitor")
-    lines = _window_counts(stream_table(spark, data_dir, "fleet_doc_lines", max_files_per_trigger))
-    agg = (
-        lines.withWatermark("_ts", "0 seconds")
-        .groupBy("file", F.window("_ts", "1 hour").alias("w"))
-        .agg(F.count(F.lit(1)).alias("lines"), F.count(F.when(F.col("_ok"), 1)).alias("accepted"))
-        .select("file", F.col("w.start").cast("timestamp_ntz").alias("window_start"), "lines", "accepted")
+    lines = line_verdicts(stream_table(spark, data_dir, "fleet_doc_lines", max_files_per_trigger))
+    windows = lines.groupBy("file", F.window("received_at", "1 hour").alias("hour")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted")
     )
+
+    def merge_windows(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.select(F.struct("file", F.col("hour.start").alias("window_start")).alias("slot"), "lines", "accepted", F.lit(batch_id).alias("_batch"))
+        upsert_latest(changed, f"{root}/windows", "slot", ["_batch"])
+
     query = (
-        agg.writeStream.outputMode("append").format("parquet").option("path", f"{root}/windows")
+        windows.writeStream.outputMode("update").foreachBatch(merge_windows)
         .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start()
     )
     _run(query)
-    watermark = None
-    for progress in reversed(query.recentProgress):
-        wm = (progress.get("eventTime") or {}).get("watermark")
-        if wm:
-            watermark = wm
-            break
-    try:
-        closed = spark.read.parquet(f"{root}/windows")
-    except Exception:  # no window closed yet
-        closed = spark.createDataFrame([], "file string, window_start timestamp_ntz, lines bigint, accepted bigint")
-    from fleetlens.sources.tables import read_table
-
-    tail = _window_counts(read_table(spark, data_dir, "fleet_doc_lines"))
-    start = F.date_trunc("hour", F.col("_ts"))
-    if watermark:
-        cutoff = F.to_timestamp(F.lit(watermark)) - F.expr("INTERVAL 1 HOUR")
-        tail = tail.where(start > cutoff)
-    open_windows = tail.groupBy("file", start.cast("timestamp_ntz").alias("window_start")).agg(
-        F.count(F.lit(1)).alias("lines"), F.count(F.when(F.col("_ok"), 1)).alias("accepted")
-    )
-    if watermark:
-        closed = closed.where(F.col("window_start").cast("timestamp") <= F.to_timestamp(F.lit(watermark)) - F.expr("INTERVAL 1 HOUR"))
-    out = closed.unionByName(open_windows)
-    return out.select("file", "window_start", "lines", "accepted", (F.col("lines") - F.col("accepted")).alias("rejected"))
+    found = _read_snapshot(spark, f"{root}/windows")
+    if found is None:
+        return spark.createDataFrame([], "file string, window_start timestamp_ntz, lines bigint, accepted bigint, rejected bigint")
+    return found.select("slot.file", "slot.window_start", "lines", "accepted", (F.col("lines") - F.col("accepted")).alias("rejected"))

@@ -68,3 +68,14 @@ def test_ingest_monitor_counts_every_line(spark, sf0001, tmp_path):
     assert got.agg(F.sum("lines")).first()[0] == lines.count()
     assert got.select("file", "window_start").distinct().count() == got.count()
     assert got.where(F.col("accepted") + F.col("rejected") != F.col("lines")).count() == 0
+
+
+def test_ingest_monitor_in_any_order_and_after_restarts(spark, sf0001, tmp_path):
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    land(spark, sf0001, data, "fleet_doc_lines", "received_at", 3, 3, start=1)
+    jobs.ingest_monitor_hourly(spark, data, out, max_files_per_trigger=1)
+    land(spark, sf0001, data, "fleet_doc_lines", "received_at", 3, 1)  # the oldest lines land last
+    jobs.ingest_monitor_hourly(spark, data, out)
+    got = jobs.ingest_monitor_hourly(spark, data, out)  # a restart with nothing new
+    expect = jobs.ingest_monitor_hourly(spark, sf0001, str(tmp_path / "whole"))
+    assert as_sorted_rows(got.collect()) == as_sorted_rows(expect.collect())
