@@ -3,7 +3,7 @@
 Each word is scored by how often it follows the word before it; where that pair is too rare, by the word's own share of all
 words, times a factor.  Words and pairs are known by 64-bit hashes.
 
-The documents are put into blocks of about two million words.  Each block lists its distinct words and pairs with their counts, cut by
+The documents are put into blocks of about a million words.  Each block lists its distinct words and pairs with their counts, cut by
 hash range.  The lists of one range from all blocks make the count table of that range, which is joined back to each
 of the lists.  The counts return to their block, where the scores are summed per document.  Lists travel as packed binary
 values, not as a row per pair, which takes a fraction of the space.  However frequent a pair is, each block sends it once, so no range
@@ -25,8 +25,10 @@ from fleetlens.llm.text import SPACES, text_of, written
 BACKOFF = 0.4
 # A pair that occurs less often is backed off from: a pair seen once is known from the scored text alone.
 LEAST_PAIRS = 2
-# Words in a block, but for longer documents, and distinct words and pairs in a range, on average at most.
-BLOCK_WORDS = 2_000_000
+# Words in a block; a longer document has one of its own.
+BLOCK_WORDS = 1_000_000
+# Words of the corpus for each hash range.
+RANGE_WORDS = 2_000_000
 
 _BEFORE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -154,7 +156,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     columns = f"block long, n_words long, ids array<{kind}>, lengths binary, vocabulary binary, codes binary"
     blocks = written(rows.mapInArrow(_blocks, columns), "lm-blocks")
     all_words = blocks.agg(F.sum("n_words")).first()[0] or 0
-    lists = blocks.mapInArrow(_lists(all_words // BLOCK_WORDS + 1), "range long, block long, steps binary, counts binary")
+    lists = blocks.mapInArrow(_lists(all_words // RANGE_WORDS + 1), "range long, block long, steps binary, counts binary")
     counted = lists.groupBy("range").applyInArrow(_counted, "range long, block long, totals binary")
     scores = blocks.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(_scored(all_words), f"id {kind}, n_words long, log_score double")
     return scores.withColumnRenamed("id", id_col)

@@ -13,7 +13,7 @@ from fleetlens.llm import lm_scoring
 
 @pytest.mark.parametrize("range_size", [1_000, 2_000_000])
 def test_scores_equal_direct_counting(spark, monkeypatch, range_size):
-    monkeypatch.setattr(lm_scoring, "BLOCK_WORDS", range_size)  # many hash ranges, or one
+    monkeypatch.setattr(lm_scoring, "RANGE_WORDS", range_size)  # many hash ranges, or one
     draw = random.Random(2)
     texts = [" ".join(draw.choices("abcdefghij", k=draw.randrange(0, 30))) for _ in range(60)] + [None, "", " \n", "A b", "once only", "a " * 50_000]
     rows = [(i, t, "x") for i, t in enumerate(texts)] + [(3, texts[3], "x")]
