@@ -134,6 +134,7 @@ def decode(ids: Column, tokens: list[bytes]) -> Column:
     @F.arrow_udf("binary")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in _slices(batches):
-            yield pa.array([b"".join(map(tokens.__getitem__, row.as_py() or ())) for row in batch], pa.binary())
+            rows = (row.values.to_numpy().tolist() if row.is_valid else () for row in batch)
+            yield pa.array([b"".join(map(tokens.__getitem__, row)) for row in rows], pa.binary())
 
     return text(ids)
