@@ -34,22 +34,26 @@ _BEFORE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """The lowest bytes of all numbers, then their second bytes and so on.  The many zeros then lie together and compress well."""
-    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    """The lowest bytes of all numbers, then their second bytes and so on, as far as any is not zero; before them, how many there are."""
+    used = max(1, -(-int(numbers.max(initial=0)).bit_length() // 8))
+    return bytes([used]) + numbers.view(np.uint8).reshape(-1, numbers.itemsize)[:, :used].T.tobytes()
 
 
 def _unpacked(data: pa.Scalar, kind: type) -> np.ndarray:
-    return np.frombuffer(data.as_py(), np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+    raw = np.frombuffer(data.as_buffer(), np.uint8)
+    used = int(raw[0])
+    numbers = np.zeros(((len(raw) - 1) // used, np.dtype(kind).itemsize), np.uint8)
+    numbers[:, :used] = raw[1:].reshape(used, -1).T
+    return numbers.view(kind).ravel()
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of whole documents from rows of (id, words)."""
     number = TaskContext.get().partitionId() << 33
-    ids, words, size = [], [], 0
+    ids, sizes, words, size = [], [], [], 0
 
     def block() -> pa.RecordBatch:
-        lengths = np.concatenate([w.value_lengths().to_numpy() for w in words]).astype(np.int32)
-        flat = np.concatenate([w.flatten().to_numpy() for w in words]).view(np.uint64)
+        lengths, flat = np.concatenate(sizes).astype(np.int32), np.concatenate(words).view(np.uint64)
         vocabulary, codes = np.unique(flat, return_inverse=True)
         values = pa.concat_arrays(ids)
         return pa.RecordBatch.from_arrays(
@@ -68,13 +72,16 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while start < len(batch):
             done = int(ends[start - 1]) if start else 0
             stop = min(len(batch), int(np.searchsorted(ends, done + BLOCK_WORDS - size)) + 1)
-            ids.append(batch.column(0).slice(start, stop - start))
-            words.append(batch.column(1).slice(start, stop - start))
+            part = batch.slice(start, stop - start)
+            # Copies, so that a block does not keep whole batches in memory.
+            ids.append(part.column(0).take(pa.array(range(len(part)))))
+            sizes.append(part.column(1).value_lengths().to_numpy().copy())
+            words.append(part.column(1).flatten().to_numpy().copy())
             size += int(ends[stop - 1]) - done
             start = stop
             if size >= BLOCK_WORDS:
                 yield block()
-                number, ids, words, size = number + 1, [], [], 0
+                number, ids, sizes, words, size = number + 1, [], [], [], 0
     if ids:
         yield block()
 
