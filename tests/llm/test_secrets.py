@@ -52,3 +52,22 @@ def test_viterbi_finds_the_best_tags():
         scores, moves = field.emissions(chain), field.moves + field.barred
         best = max(itertools.product(range(3), repeat=n), key=lambda t: sum(scores[i, x] for i, x in enumerate(t)) + sum(moves[p] for p in itertools.pairwise(t)))
         assert tuple(field.decode(chain)) == best
+
+
+def test_secrets_without_digits_and_short_ones(spark):
+    draw = random.Random(2)
+    texts = [f"we met on 2024-01-02 and then the note said password = \"{key(draw, draw.choice((6, 7, 16, 30)), 'abcdefXYZ0123456789')}\" for us" for _ in range(60)]
+    odd = ['so he wrote pwd = "CorrectHorseBattery" for us', 'so he wrote pwd = "x7Kq" for us', "so he wrote nothing on 2024-01-02 for us"]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(odd + texts)], SCHEMA)
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in secrets.find_secrets(docs).where("doc_id < 3").collect()}
+    assert got == {0: [(3, 19, 38)], 1: [(3, 19, 23)], 2: []}
+
+
+def test_tokens_ruled_out_are_outside_in_the_best_tags():
+    draw = np.random.default_rng(4)
+    field = secrets.Field()
+    for _ in range(50):
+        field.moves = draw.normal(size=(3, 3))
+        scores = draw.normal(size=(60, 3)) * 2 + [0, 0, 4]
+        scores[[0, -1]] = -1e6, -1e6, 0
+        assert field.secret_tokens(scores) == [(i, tag) for i, tag in enumerate(field.best(scores)) if tag != secrets.OUTSIDE]
