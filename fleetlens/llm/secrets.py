@@ -29,7 +29,7 @@ ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-
 ACCESS, HEX = r"AKIA[A-Z0-9]{16,}", r"[0-9a-f]{24,}"
 TOKEN = r"""[^\s"'`=:<>(){}\[\],;|]+|["'`=:<>(){}\[\],;|]"""
 QUOTES, SIGNS = frozenset("\"'`"), frozenset("\"'`=:<>(){}[],;|")
-# Documents that the field is trained on at most: those with the smallest hashes.
+# Documents that the field is trained on at most, of those with and of those without a match: those with the smallest hashes.
 MAX_TRAINING = 3_000
 # Pieces of each of them at most, spread over the text: around matches, and around digits and signs.  One more is from anywhere.
 MAX_PIECES = 4
@@ -329,7 +329,7 @@ def _examples(docs: DataFrame) -> DataFrame:
             for order, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 text = value.as_py() or ""
                 spans = pattern_spans(text, patterns)
-                heap = kept[True]
+                heap = kept[bool(spans)]
                 if len(heap) == MAX_TRAINING and order >= -heap[0][0]:
                     continue
                 put = heappush if len(heap) < MAX_TRAINING else heapreplace

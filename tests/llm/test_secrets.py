@@ -71,3 +71,16 @@ def test_tokens_ruled_out_are_outside_in_the_best_tags():
         scores = draw.normal(size=(60, 3)) * 2 + [0, 0, 4]
         scores[[0, -1]] = -1e6, -1e6, 0
         assert field.secret_tokens(scores) == [(i, tag) for i, tag in enumerate(field.best(scores)) if tag != secrets.OUTSIDE]
+
+
+def test_rare_and_late_matches_are_learnt_from(spark, monkeypatch):
+    monkeypatch.setattr(secrets, "MAX_TRAINING", 20)
+    draw = random.Random(5)
+    dates = "on 2024-01-02 " * 250
+    plain = [f"{dates}number {i} said nothing to us" for i in range(600)]
+    rare = [f"{dates}the note said password = \"{key(draw, 30, 'abcdefXYZ0123456789')}\" for us" for _ in range(12)]
+    odd = f"so the note said access = \"{key(draw, 30, 'abcdefXYZ0123456789')}\" for us"
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate([odd, *plain, *rare])], SCHEMA)
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in secrets.find_secrets(docs).where("doc_id < 601").collect()}
+    assert got.pop(0) == [(3, 27, 57)]
+    assert not any(got.values())
