@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm import byte_bpe, exact_dedup, mixing, near_dedup, toxicity
 from fleetlens.llm.jobs import MULTILINGUAL_RANKS, TOXIC_SCORE
-from fleetlens.llm.text import written
+from fleetlens.llm.text import with_row_key, written
 from fleetlens.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score stays below the limit, and those without an id."""
+    """Documents whose toxicity score stays below the limit."""
+    rows = with_row_key(docs, "toxicity-rows")
     labels = read_table(spark, sf_dir, "labels").select(F.col("doc_id").alias("id"), "toxic")
-    toxic = toxicity.score_texts(docs, labels).where(F.col("score") >= TOXIC_SCORE).select("doc_id").distinct()
-    return docs.join(toxic.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+    toxic = toxicity.score_texts(rows, labels, carried=("row_key",)).where(F.col("score") >= TOXIC_SCORE).select("row_key")
+    return rows.join(toxic.hint("shuffle_hash"), "row_key", "left_anti").select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.text import text_of, written
+from fleetlens.llm.text import text_of, with_row_key, written
 from fleetlens.operators.graph import connected_components
 from fleetlens.session import ensure_checkpoint_dir
 
@@ -254,7 +254,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: the one with the smallest id."""
-    gone = near_duplicates(docs, id_col, text_col).where("NOT kept").select(F.col(id_col).alias("gone")).distinct().hint("shuffle_hash")
-    rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).cast("long").alias("id"))
-    return rows.join(gone, F.col("id") == F.col("gone"), "left_anti").select("doc.*")
+    """``docs`` with one document of each group of near duplicates: the one with the smallest id, or any if none has an id."""
+    rows = with_row_key(docs, "near-rows-in")
+    groups = near_duplicates(rows, "row_key", text_col).select("row_key", "component_id")
+    ids = rows.select("row_key", F.struct(F.col(id_col).isNull().alias("last"), F.col(id_col).alias("id"), "row_key").alias("order"))
+    kept = groups.join(ids, "row_key").groupBy("component_id").agg(F.min("order").alias("order")).select("order.row_key")
+    return rows.join(kept.hint("shuffle_hash"), "row_key", "left_semi").select(docs.columns)

@@ -26,3 +26,8 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_row_key(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a stored number for each row (row_key), since ids may be null or repeated."""
+    return written(docs.withColumn("row_key", F.monotonically_increasing_id()), name)

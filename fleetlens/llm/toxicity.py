@@ -147,19 +147,19 @@ class ExampleIndex:
         return share, [{"id": self.ids[r], "cosine": float(c), "toxic": int(self.labels[r])} for r, c in zip(rows, cosines, strict=True)]
 
 
-def score_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: its id, score (0 to 1) and evidence, the examples that voted.
+def score_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", carried: tuple[str, ...] = ()) -> DataFrame:
+    """One row per row of ``docs``: its id, the ``carried`` columns, score (0 to 1) and evidence, the examples that voted.
 
     ``labels`` has the columns id and toxic (0 or 1) for some of the documents; rows with a null are left out.  A null
     text is empty.  Texts without any term of the vocabulary get the toxic share of such examples.  Without labels every
     score is 0.  Repeated rows each get a row.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *carried)
     drawn = labels.select("id", F.col("toxic").cast("int").alias("toxic")).where("id IS NOT NULL AND toxic IN (0, 1)")
     drawn = F.broadcast(drawn.dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(MAX_EXAMPLES).checkpoint())
     vocabulary = telling_terms(rows.join(drawn, "id"))
-    vectors = rows.select("id", term_counts(F.col("text"), vocabulary).alias("vector")).checkpoint()
+    vectors = rows.select("id", term_counts(F.col("text"), vocabulary).alias("vector"), *carried).checkpoint()
     spread = vectors.select(F.explode("vector.terms").alias("term")).groupBy("term").count().collect()
     frequency = np.zeros(len(vocabulary))
     for r in spread:
@@ -179,4 +179,4 @@ def score_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
             found = [own.score(v["terms"], v["counts"]) for v in batch.to_pylist()]
             yield pa.array([{"score": s, "evidence": e} for s, e in found], pa.struct([("score", pa.float64()), ("evidence", pa.list_(neighbour))]))
 
-    return vectors.withColumn("judged", judge("vector")).select(F.col("id").alias(id_col), "judged.score", "judged.evidence")
+    return vectors.withColumn("judged", judge("vector")).select(F.col("id").alias(id_col), *carried, "judged.score", "judged.evidence")
