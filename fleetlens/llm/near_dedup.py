@@ -11,7 +11,7 @@ joined first, and each key then links its documents to a few of them, in several
 confirmed on the full sets.  Keys whose documents are all connected by then need no further work; in the others, every pair that
 is not connected yet is confirmed, at the first key that it shares, unless the sizes of its sets or 2,048 further symbols of one bit
 show that it is below the threshold.  Only the documents left by then need those symbols.  The components are thus the same
-as with all pairs.
+as with all pairs, but for the few pairs at the threshold that share no key (2 in 100,000) or that these symbols refuse (2 in 10 million).
 """
 
 from __future__ import annotations
@@ -32,10 +32,11 @@ SIMILARITY_PERCENT = 75
 SYMBOLS, CHUNK = 32, 4
 # To how many of its documents each key links the others, round by round, before the remaining pairs are listed.
 HUBS = (1, 2)
-# Further symbols, of one bit.  Pairs at the threshold differ in 256 of them on average, and in over 320 about once in 100,000 cases.
-CHECK_BITS, MOST_DIFFERENT = 2_048, 320
+# Further symbols, of one bit.  Pairs at the threshold differ in 256 of them on average, and in more than
+# these, or than those of the first half below, about twice in 10 million cases.
+CHECK_BITS, MOST_DIFFERENT = 2_048, 335
 # The same for the first half of them.  They are compared first, in few instructions, as most pairs differ in too many.
-FIRST_BITS, FIRST_DIFFERENT = 1_024, 176
+FIRST_BITS, FIRST_DIFFERENT = 1_024, 187
 
 _MIX = np.random.default_rng(20_260_101)
 _BASE = np.uint64(0x9E3779B97F4A7C15)

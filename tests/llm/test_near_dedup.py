@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 import re
+from fractions import Fraction
+from math import comb
 
 from fleetlens.llm import near_dedup
 
@@ -70,3 +72,11 @@ def test_rows_without_or_with_repeated_id(spark):
     got = sorted(((r.doc_id, r.component_id, r.kept) for r in near_dedup.near_duplicates(docs).collect()), key=str)
     assert got == [(5, 5, True), (5, 5, True), (6, 5, False), (None, None, True), (None, None, True)]
     assert near_dedup.near_duplicates(docs.where("false")).collect() == []
+
+
+def test_further_symbols_hardly_ever_refuse_a_pair_at_the_threshold():
+    # Symbols of one bit differ for half of the share in which the sets differ: an eighth at a similarity of 3/4.
+    def refused(n, most):
+        return Fraction(sum(comb(n, i) * 7 ** (n - i) for i in range(most + 1, n + 1)), 8**n)
+
+    assert refused(near_dedup.CHECK_BITS, near_dedup.MOST_DIFFERENT) + refused(near_dedup.FIRST_BITS, near_dedup.FIRST_DIFFERENT) < 1e-6
