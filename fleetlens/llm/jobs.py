@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import byte_bpe, exact_dedup, lm_scoring, mixing, near_dedup, secrets, token_counts, toxicity, vector_search
+from fleetlens.llm import byte_bpe, exact_dedup, infilling, lm_scoring, mixing, near_dedup, secrets, token_counts, toxicity, vector_search
 from fleetlens.session import scratch_path
 from fleetlens.sources.tables import read_table
 
@@ -98,3 +98,13 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").where(~held_out).select(F.col("doc_id").alias("id"), "toxic")
     scores = toxicity.score_texts(read_table(spark, data_dir, "documents"), labels)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"), "evidence")
+
+
+def document_infilling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example: where it was cut, and digests of the example and of the text read back from it."""
+    made = infilling.infilling_examples(read_table(spark, data_dir, "documents"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
