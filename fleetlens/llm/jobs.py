@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import byte_bpe, exact_dedup, infilling, lm_scoring, mixing, near_dedup, secrets, token_counts, toxicity, vector_search
+from fleetlens.llm import byte_bpe, exact_dedup, infilling, lm_scoring, mixing, near_dedup, secrets, token_counts, toxicity, vector_search, web_archives
 from fleetlens.session import scratch_path
 from fleetlens.sources.tables import read_table
 
@@ -108,3 +108,16 @@ def document_infilling(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(infilling.original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
     )
+
+
+def archived_pages(spark: SparkSession, arc_folder: str, out_dir: str | None = None, page_header: str = "X-Page-ID") -> DataFrame:
+    """Convert legacy archives of numbered pages to WARC; returns what the new archives hold for each page."""
+    found = web_archives.convert_archives(spark, arc_folder, out_dir or scratch_path(spark, "warc"), page_header)
+    whole = F.col("type") == "response"
+    return found.where(F.col("type").isin("response", "revisit")).select(
+        F.col("source_id").cast("long").alias("page_id"),
+        F.when(whole, F.octet_length("payload")).otherwise(F.col("payload_length")).cast("long").alias("payload_bytes"),
+        F.when(whole, F.sha2("payload", 256)).otherwise(F.regexp_replace("payload_digest", "^sha256:", "")).alias("payload_digest"),
+        F.col("type").alias("record_type"),
+        F.col("refers_to_source_id").cast("long").alias("refers_to"),
+    )
