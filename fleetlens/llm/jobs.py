@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import byte_bpe, exact_dedup, infilling, lm_scoring, mixing, near_dedup, secrets, token_counts, toxicity, vector_search, web_archives
+from fleetlens.llm import byte_bpe, collocations, exact_dedup, infilling, lm_scoring, mixing, near_dedup, secrets, token_counts, toxicity, vector_search, web_archives
 from fleetlens.session import scratch_path
 from fleetlens.sources.tables import read_table
 
@@ -121,3 +121,8 @@ def archived_pages(spark: SparkSession, arc_folder: str, out_dir: str | None = N
         F.col("type").alias("record_type"),
         F.col("refers_to_source_id").cast("long").alias("refers_to"),
     )
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most closely."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
