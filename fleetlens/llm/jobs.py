@@ -7,11 +7,12 @@ variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import byte_bpe, collocations, exact_dedup, infilling, lm_scoring, mixing, near_dedup, secrets, token_counts, toxicity, vector_search, web_archives
+from fleetlens.llm import byte_bpe, collocations, exact_dedup, infilling, lm_scoring, mixing, near_dedup, secrets, token_counts, toxicity, url_filter, vector_search, web_archives
 from fleetlens.session import scratch_path
 from fleetlens.sources.tables import read_table
 
@@ -26,6 +27,11 @@ def _tokenizer(file: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], file)
 
 
+def judged_pages(spark: SparkSession, data_dir: str, labelled: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
+    """Whether to allow or block every page, by its URL alone; ``labelled`` (url, blocked) trains the filter."""
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), labelled, rules)
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document: how many of each kind, all spans, and a digest of those that the patterns find."""
     found = secrets.find_secrets(read_table(spark, data_dir, "documents"))

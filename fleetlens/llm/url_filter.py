@@ -9,12 +9,14 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.session import scratch_path
+
 GRAM_LENGTHS = (3, 4, 5)
 FEATURES = 1 << 16
 # Labelled URLs that the classifier is fitted on at most; of a longer table, those with the smallest hashes.
@@ -70,7 +72,7 @@ def judge_urls(
 
     ``labelled`` has the columns url and blocked (boolean).  A rule's verdict counts; where none fits, URLs with a
     score of 0.5 or more are blocked.  URLs that are null or lack ``://`` have an empty host and path.  Without
-    labelled URLs the score is 0.
+    labelled URLs the score is 0.  An empty table gives an empty result, repeated rows are judged each, and further columns are ignored.
     """
     parts = [host_of("url").alias("host"), path_of("url").alias("path")]
     known = labelled.where("url IS NOT NULL AND blocked IS NOT NULL").select(*parts, F.col("blocked").cast("double").alias("label"))
@@ -80,7 +82,9 @@ def judge_urls(
     if len(found) < 2:  # nothing to tell apart
         scored = urls.withColumn("score", F.lit(found[0] if found else 0.0))
     else:
-        model = LogisticRegression(regParam=0.001, maxIter=50, featuresCol="features").fit(_features(known))
+        path = scratch_path(pages.sparkSession, "url-model")
+        LogisticRegression(regParam=0.001, maxIter=50, featuresCol="features").fit(_features(known)).save(path)
+        model = LogisticRegressionModel.load(path)  # without the training summary, which refers to the session and cannot be sent to tasks
         scored = model.transform(_features(urls)).withColumn("score", vector_to_array("probability")[1])
     ruled = scored.withColumn("ruled", matching_rule(F.col("host"), F.col("path"), rules))
     by_score = F.when(F.col("score") >= 0.5, "block").otherwise("allow")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from fleetlens.llm import url_filter
 
 RULES = [("allow", "org/"), ("block", "example.org/es/"), ("allow", "example.org/es/good")]
@@ -36,3 +39,13 @@ def test_without_labels_only_rules_block(spark):
     got = url_filter.judge_urls(pages, labelled(spark).where("false"), RULES)
     assert {r.page_id: r.verdict for r in got.collect()} == {1: "allow", 2: "block"}
     assert url_filter.judge_urls(pages.where("false"), labelled(spark), RULES).collect() == []
+
+
+def test_runs_after_an_observed_write(spark, tmp_path):
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).write.parquet(str(tmp_path / "numbers"))
+    assert seen.get["n"] == 3
+    urls = ["http://casino-free.example.com/77"] * 2 + ["http://rivernews.example.com/" + "x" * 50_000]
+    pages = spark.createDataFrame([(1, u) for u in urls], "page_id long, url string")
+    found = url_filter.judge_urls(pages, labelled(spark)).collect()
+    assert sorted(r.verdict for r in found if len(r.path) < 10) == ["block"] * 2 and len(found) == 3
