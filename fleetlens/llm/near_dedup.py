@@ -31,7 +31,7 @@ WORDS = 5
 SIMILARITY_PERCENT = 75
 SYMBOLS, CHUNK = 32, 4
 # To how many of its documents each key links the others, round by round, before the remaining pairs are listed.
-HUBS = (1, 2)
+HUBS = (1, 2, 4)
 # Further symbols, of one bit.  Pairs at the threshold differ in 256 of them on average, and in more than
 # these, or than those of the first half below, about twice in 10 million cases.
 CHECK_BITS, MOST_DIFFERENT = 2_048, 335
@@ -256,8 +256,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the one with the smallest id, or any if none has an id."""
-    rows = with_row_key(docs, "near-rows-in")
-    groups = near_duplicates(rows, "row_key", text_col).select("row_key", "component_id")
-    ids = rows.select("row_key", F.struct(F.col(id_col).isNull().alias("last"), F.col(id_col).alias("id"), "row_key").alias("order"))
-    kept = groups.join(ids, "row_key").groupBy("component_id").agg(F.min("order").alias("order")).select("order.row_key")
-    return rows.join(kept.hint("shuffle_hash"), "row_key", "left_semi").select(docs.columns)
+    rows, key = with_row_key(docs, "near-rows-in")
+    groups = near_duplicates(rows, key, text_col).select(key, "component_id")
+    ids = rows.select(key, F.struct(F.col(id_col).isNull().alias("last"), F.col(id_col).alias("id"), F.col(key).alias("row")).alias("order"))
+    kept = groups.join(ids, key).groupBy("component_id").agg(F.min("order").alias("order")).select(F.col("order.row").alias(key))
+    return rows.join(kept.hint("shuffle_hash"), key, "left_semi").select(docs.columns)

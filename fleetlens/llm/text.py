@@ -28,6 +28,9 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_row_key(docs: DataFrame, name: str) -> DataFrame:
-    """``docs`` with a stored number for each row (row_key), since ids may be null or repeated."""
-    return written(docs.withColumn("row_key", F.monotonically_increasing_id()), name)
+def with_row_key(docs: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """``docs`` with a stored number for each row, since ids may be null or repeated, and that column's name, which no other has."""
+    key = "row_key"
+    while key in docs.columns:
+        key += "_"
+    return written(docs.withColumn(key, F.monotonically_increasing_id()), name), key
