@@ -138,3 +138,26 @@ def decode(ids: Column, tokens: list[bytes]) -> Column:
             yield pa.array([b"".join(map(tokens.__getitem__, row)) for row in rows], pa.binary())
 
     return text(ids)
+
+
+def encode_checked(text: Column, tokens: list[bytes], pattern: str = SPLIT_PATTERN) -> Column:
+    """Token ids of ``text`` and whether they decode to its very bytes (struct of ids and intact), from one pass over the text."""
+
+    @F.arrow_udf("struct<ids: array<int>, intact: boolean>")
+    def checked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        import numpy as np
+
+        encoder = text_encoder(tokens, pattern)
+        for batch in _slices(batches):
+            ids, intact = [], []
+            for text in batch:
+                text = text.as_py() or ""
+                parts, raw = [], []
+                for part in encoder(text):
+                    parts.append(np.array(part, dtype=np.int32))
+                    raw.append(b"".join(map(tokens.__getitem__, part)))
+                ids.append(np.concatenate(parts) if parts else np.zeros(0, np.int32))
+                intact.append(b"".join(raw) == text.encode("utf-8"))
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(intact, pa.bool_())], ["ids", "intact"])
+
+    return checked(text)

@@ -49,3 +49,9 @@ def test_long_texts_are_handled_in_parts(tokens, monkeypatch):
     parts = list(byte_bpe.text_encoder(tokens)(text))
     assert len(parts) > 100
     assert [i for part in parts for i in part] == whole
+
+
+def test_checked_ids_equal_plain_ones(spark, tokens):
+    df = spark.createDataFrame([(t,) for t in [*odd_texts(), None]], "text string")
+    for r in df.select(byte_bpe.encode(df.text, tokens).alias("ids"), byte_bpe.encode_checked(df.text, tokens).alias("checked")).collect():
+        assert r.checked.ids == r.ids and r.checked.intact

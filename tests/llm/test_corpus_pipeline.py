@@ -47,3 +47,12 @@ def test_near_copies_with_null_or_equal_ids_go(spark, tmp_out):
     assert (7, "something else") in left
     assert sum(i == 7 and t.startswith(text) for i, t in left) == 1
     assert sum(i is None and t.startswith(other) for i, t in left) == 1
+
+
+def test_columns_with_clashing_names_stay(spark, tmp_out):
+    spark.createDataFrame([(0, 0), (1, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_out}/labels.parquet")
+    docs = spark.createDataFrame([(i, f"text number {i}", "mine", "src", i, "own", "score") for i in range(4)], "doc_id long, text string, row_key string, source string, size long, coded string, id string")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, tmp_out)
+    assert {(r.row_key, r.coded, r.id) for r in docs.collect()} == {("mine", "own", "score")}
+    assert corpus_pipeline.encode(spark, docs, tmp_out).columns == ["doc_id", "row_key", "source", "size", "coded", "id", "token_ids", "intact"]
