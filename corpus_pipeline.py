@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, sf_dir) and returns a DataFrame.  ``run`` writes every stage's result to the
 shared folder and hands it to the next one, so a lost executor never repeats an earlier stage.
+
+All stages read a null text as empty and judge repeated rows, or rows that share an id, one by one.  Among equals the smallest id stays, rows
+without one come last.  Further columns are kept as they are, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -19,10 +22,10 @@ from fleetlens.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below the limit."""
-    rows = with_row_key(docs, "toxicity-rows")
+    rows, key = with_row_key(docs, "toxicity-rows")
     labels = read_table(spark, sf_dir, "labels").select(F.col("doc_id").alias("id"), "toxic")
-    toxic = toxicity.score_texts(rows, labels, carried=("row_key",)).where(F.col("score") >= TOXIC_SCORE).select("row_key")
-    return rows.join(toxic.hint("shuffle_hash"), "row_key", "left_anti").select(docs.columns)
+    toxic = toxicity.score_texts(rows, labels, carried=(key,)).where(F.col("score") >= TOXIC_SCORE).select(key)
+    return rows.join(toxic.hint("shuffle_hash"), key, "left_anti").select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,11 +44,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document in place of its text, and whether they decode to the same bytes."""
+    """Token ids of each document in place of its text, and whether they decode to the same bytes.
+
+    Columns named token_ids or intact are replaced.
+    """
     tokens = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], MULTILINGUAL_RANKS))
-    coded = docs.withColumn("token_ids", byte_bpe.encode(F.col("text"), tokens))
-    same = byte_bpe.decode(F.col("token_ids"), tokens) == F.coalesce("text", F.lit("")).cast("binary")
-    return coded.withColumn("intact", same).drop("text")
+    rows = docs.select(F.struct("*").alias("doc"), byte_bpe.encode_checked(F.col("text"), tokens).alias("coded"))
+    others = [F.col(f"doc.`{c}`") for c in docs.columns if c not in ("text", "token_ids", "intact")]
+    return rows.select(*others, F.col("coded.ids").alias("token_ids"), "coded.intact")
 
 
 STAGES = [
