@@ -229,3 +229,24 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     found = labels.withColumnRenamed("label", "component")
     out = vertices.select(F.col("id").alias("vertex")).distinct().join(found, "vertex", "left")
     return out.select("vertex", F.coalesce("component", "vertex").alias("component"))
+
+
+def cheapest_chains(legs: DataFrame, source: DataFrame) -> DataFrame:
+    """Smallest summed cost of a chain of legs from the source to every vertex that one reaches: (vertex, cost).
+
+    ``legs`` has (src, dst, cost), followed in this direction, with costs of at least 0; ``source`` is one row of (vertex).  Each round
+    follows only the legs of vertices whose cost fell in the round before, and it ends when none falls, however long the chains
+    are and whatever cycles they hold.  Costs are written to the shared folder after each round.
+    """
+    spark = legs.sparkSession
+    legs = write_table(legs.groupBy("src", "dst").agg(F.min("cost").alias("leg")), scratch_path(spark, "legs"))
+    costs = fallen = write_table(source.select("vertex", F.lit(0.0).alias("cost")), scratch_path(spark, "chain-costs"))
+    while not fallen.isEmpty():
+        followed = broadcast_if_small(fallen.select(F.col("vertex").alias("src"), "cost"), FRONTIER_BROADCAST_ROWS).join(legs, "src")
+        offers = followed.groupBy(F.col("dst").alias("vertex")).agg(F.min(F.col("cost") + F.col("leg")).alias("cost"))
+        both = costs.select("vertex", "cost", F.col("cost").alias("was")).unionByName(offers.select("vertex", "cost", F.lit(None).cast("double").alias("was")))
+        lowest = both.groupBy("vertex").agg(F.min("cost").alias("cost"), F.min("was").alias("was"))
+        costs = write_table(lowest, scratch_path(spark, "chain-costs"))
+        fallen = costs.where("was IS NULL OR cost < was").select("vertex", "cost")
+        costs = costs.select("vertex", "cost")
+    return costs

@@ -25,6 +25,7 @@ JOBS: dict[str, Job] = {
     "invalid_trip_values": documents.invalid_trip_values,
     "duplicate_plates": documents.duplicate_plates,
     "driver_name_variants": documents.driver_name_variants,
+    "trip_vehicle_state": documents.trip_vehicle_state,
     # reports and aggregations
     "oil_change_usage_by_type": reports.oil_change_usage_by_type,
     "usage_by_vehicle_type": reports.usage_by_vehicle_type,
@@ -64,6 +65,7 @@ JOBS: dict[str, Job] = {
     "load_vehicle_lines": ingest.load_vehicle_lines,
     "load_trip_lines": ingest.load_trip_lines,
     "rejected_doc_lines": ingest.rejected_doc_lines,
+    "repair_rejected_lines": ingest.repair_rejected_lines,
     "upsert_vehicle_documents": ingest.upsert_vehicle_documents,
     "upsert_trip_documents": ingest.upsert_trip_documents,
     "export_vehicle_documents": ingest.export_vehicle_documents,
@@ -82,6 +84,7 @@ JOBS: dict[str, Job] = {
     "supplier_part_components": graph.supplier_part_components,
     "supplier_part_degrees": graph.supplier_part_degrees,
     "city_route_degrees": graph.city_route_degrees,
+    "fastest_chains_from_depot": graph.fastest_chains_from_depot,
     # vectors
     "latest_waybill_vectors": vectors.latest_waybill_vectors,
     "duplicate_waybill_vectors": vectors.duplicate_waybill_vectors,

@@ -21,6 +21,7 @@ from fleetlens.functions.text import (
     normalize_plate,
     plate_is_wellformed,
 )
+from fleetlens.operators.asof import as_of_join
 from fleetlens.operators.quality import flag_problems
 from fleetlens.operators.versions import latest_versions, version_counts
 from fleetlens.plans.fleet import AS_OF, TRIP_FIELDS, VEHICLE_FIELDS, current_trip_frame, current_vehicle_frame, vehicle_ids
@@ -163,3 +164,17 @@ def driver_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("spellings"), F.count_distinct(normalize_name("driver_name")).alias("names")
     )
     return out.where(F.col("spellings") >= 2)
+
+
+def trip_vehicle_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every current trip with its vehicle's data as known when the trip day began, written as a table.
+
+    Versions of a vehicle that were loaded on the trip day or later change nothing, so reports use no later knowledge.
+    """
+    trips = current_trip_frame(spark, data_dir, ["vehicle_id", "trip_date"]).select("trip_id", "vehicle_id", "trip_date")
+    versions = read_table(spark, data_dir, "vehicle_docs")
+    fields = [F.col(f"body.{name}").alias(name) for name in ("mileage", "service_date", "inspection_report")]
+    known = as_of_join(trips, versions, "vehicle_id", F.col("trip_date"), "id", "loaded_at", fields)
+    return write_table(
+        known.select("trip_id", "vehicle_id", "trip_date", "known_at", "mileage", "service_date", "inspection_report"), out_dir or scratch_path(spark, "trip_vehicle_state")
+    )

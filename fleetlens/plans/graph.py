@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.numeric import exact_sum
+from fleetlens.functions.numeric import exact_mean, exact_sum
 from fleetlens.functions.parsing import waybill_route
 from fleetlens.functions.text import canonical_vehicle_type, squeeze_spaces
 from fleetlens.operators.graph import (
@@ -14,6 +14,7 @@ from fleetlens.operators.graph import (
     VertexSpec,
     bfs_distances,
     build_graph,
+    cheapest_chains,
     connected_components,
     graph_degrees,
     graph_match,
@@ -163,3 +164,26 @@ def city_route_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("_out").cast("bigint").alias("outbound"), F.sum("_in").cast("bigint").alias("inbound"),
         F.count_distinct(F.when(F.col("other") != F.col("city"), F.col("other"))).alias("partners"),
     )
+
+
+def stop_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current trips between two readable, different stops: (src, dst, duration), a stop being a lower-cased (city, street)."""
+    route = waybill_route("waybill")
+    ends = [
+        F.when(route[f"{end}_city"].isNotNull() & route[f"{end}_street"].isNotNull(),
+               F.struct(F.lower(route[f"{end}_city"]).alias("city"), F.lower(route[f"{end}_street"]).alias("street"))).alias(name)
+        for end, name in (("origin", "src"), ("dest", "dst"))
+    ]
+    return current_trip_frame(spark, data_dir, ["waybill", "duration"]).select(*ends, "duration").where("src != dst")
+
+
+def fastest_chains_from_depot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least driving time from the busiest departure street to every street that a chain of recorded trips reaches."""
+    trips = stop_trips(spark, data_dir).where(F.col("duration").between(0.3, 14.0))
+    legs = trips.groupBy("src", "dst").agg(exact_mean("duration").alias("cost"), F.count(F.lit(1)).alias("trips"))
+    legs = write_table(legs, scratch_path(spark, "street_legs"))
+    busiest = legs.groupBy("src").agg(F.sum("trips").alias("trips")).orderBy(F.col("trips").desc(), "src.city", "src.street").limit(1)
+    depot = write_table(busiest.select(F.col("src").alias("vertex")), scratch_path(spark, "depot"))
+    direct = legs.join(F.broadcast(depot), F.col("src") == F.col("vertex")).select("dst", F.col("cost").alias("direct_hours"))
+    chains = cheapest_chains(legs.select("src", "dst", "cost"), depot).join(F.broadcast(depot), "vertex", "left_anti")
+    return chains.join(direct, F.col("vertex") == F.col("dst"), "left").select("vertex.city", "vertex.street", F.col("cost").alias("hours"), "direct_hours")
