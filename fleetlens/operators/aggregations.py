@@ -68,3 +68,17 @@ def agg_nested(df: DataFrame, outer: Column | str, inner: str, size: int, outer_
     counts = df.groupBy(outer_col.alias(outer_as), F.col(inner)).agg(F.count(F.lit(1)).alias(count_as))
     w = Window.partitionBy(outer_as).orderBy(F.col(count_as).desc(), F.col(inner).asc())
     return counts.withColumn(rank_as, F.row_number().over(w)).where(F.col(rank_as) <= size)
+
+
+def agg_facets(df: DataFrame, by: str, outer: str, inner: str, size: int, metrics: Mapping[str, Column] | None = None,
+               outer_count_as: str = "outer_count", count_as: str = "count", rank_as: str = "rank") -> DataFrame:
+    """For every ``by``, its ``size`` most frequent outer values, broken down by inner value (null is a value), with metrics.
+
+    Both levels are grouping sets of one pass over ``df``.  Rows without an outer value are skipped; ties go to the smaller outer value.
+    """
+    aggs = [F.count(F.lit(1)).alias(count_as), F.grouping(inner).alias("_all")] + [c.alias(n) for n, c in (metrics or {}).items()]
+    levels = df.where(F.col(outer).isNotNull()).groupingSets([[by, outer], [by, outer, inner]], by, outer, inner).agg(*aggs)
+    whole = F.max(F.when(F.col("_all") == 1, F.col(count_as))).over(Window.partitionBy(by, outer))
+    order = Window.partitionBy(by).orderBy(F.col(outer_count_as).desc(), F.col(outer).asc())
+    ranked = levels.withColumn(outer_count_as, whole).withColumn(rank_as, F.dense_rank().over(order))
+    return ranked.where((F.col(rank_as) <= size) & (F.col("_all") == 0)).drop("_all")

@@ -61,6 +61,7 @@ JOBS: dict[str, Job] = {
     "documents_phrase_search": search.documents_phrase_search,
     "documents_bm25_search": search.documents_bm25_search,
     "batch_search_queries": search.batch_search_queries,
+    "waybill_search_facets": search.waybill_search_facets,
     # document ingest and export
     "load_vehicle_lines": ingest.load_vehicle_lines,
     "load_trip_lines": ingest.load_trip_lines,
@@ -101,4 +102,5 @@ JOBS: dict[str, Job] = {
     "streaming_trips_per_day": streaming.streaming_trips_per_day,
     "streaming_hours_per_vehicle": streaming.streaming_hours_per_vehicle,
     "ingest_monitor_hourly": streaming.ingest_monitor_hourly,
+    "stream_search_alerts": streaming.stream_search_alerts,
 }

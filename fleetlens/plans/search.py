@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.numeric import exact_mean
+from fleetlens.functions.parsing import waybill_cargo, waybill_route
 from fleetlens.functions.text import canonical_vehicle_type
+from fleetlens.operators.aggregations import agg_facets
 from fleetlens.operators.search import (
     bm25_rank,
     build_text_index,
@@ -14,6 +17,7 @@ from fleetlens.operators.search import (
     request_index,
     run_search_requests,
 )
+from fleetlens.operators.standing import file_requests, matching_requests
 from fleetlens.plans.fleet import current_trip_frame, current_vehicle_frame
 from fleetlens.session import ensure_checkpoint_dir, scratch_path, spread
 from fleetlens.sources.tables import read_table, write_table
@@ -126,3 +130,18 @@ def batch_search_queries(spark: SparkSession, data_dir: str) -> DataFrame:
         found = run_search_requests(mine, postings, lengths, id_col)
         out = found if out is None else out.unionByName(found)
     return out
+
+
+def waybill_search_facets(spark: SparkSession, data_dir: str, cities: int = 5) -> DataFrame:
+    """For every stored waybill request, the most frequent destination cities among its hits, broken down by cargo.
+
+    One pass over the current trips finds the hits of all requests; a ranked request hits every waybill that shares a word with it.
+    """
+    requests = file_requests(read_table(spark, data_dir, "search_queries").where(F.col("target") == "drivers"))
+    trips = current_trip_frame(spark, data_dir, ["waybill", "driver_id", "duration"]).withColumn("target", F.lit("drivers"))
+    hits = matching_requests(trips, "waybill", requests).select(
+        "query_id", "trip_id", "driver_id", "duration", F.lower(waybill_route("waybill")["dest_city"]).alias("city"), waybill_cargo("waybill").alias("cargo")
+    ).dropDuplicates(["query_id", "trip_id"])
+    facets = agg_facets(hits, "query_id", "city", "cargo", cities, {"drivers": F.count_distinct("driver_id"), "mean_hours": exact_mean("duration")},
+                        outer_count_as="city_trips", count_as="trips", rank_as="city_rank")
+    return facets.select("query_id", "city_rank", "city", "city_trips", "cargo", "trips", "drivers", "mean_hours")

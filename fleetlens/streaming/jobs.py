@@ -8,16 +8,20 @@ replayed after a failure changes nothing.  ``run_*`` helpers drain what is avail
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from fleetlens.operators.standing import file_requests, matching_requests
 from fleetlens.operators.versions import upsert_latest
 from fleetlens.session import scratch_path
 from fleetlens.sources.documents import TRIPS, VEHICLES, line_verdicts, load_lines
-from fleetlens.sources.tables import existing_table, stream_table
+from fleetlens.sources.tables import existing_table, read_table, stream_table
 
 # Hours are carried as integer billionths so retractions cancel exactly.
 _HOUR_SCALE = 1_000_000_000
@@ -29,6 +33,18 @@ def _run(query) -> None:
         raise query.exception()
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries that start within keep their state in RocksDB, which may outgrow an executor's memory."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before) if before else spark.conf.unset(key)
+
+
 def _committed(spark: SparkSession, path: str) -> bool:
     """True when a Parquet output with at least one row was committed at ``path``."""
     table = existing_table(spark, path)
@@ -230,3 +246,44 @@ def ingest_monitor_hourly(spark: SparkSession, data_dir: str, out_dir: str | Non
     if found is None:
         return spark.createDataFrame([], "file string, window_start timestamp_ntz, lines bigint, accepted bigint, rejected bigint")
     return found.select("slot.file", "slot.window_start", "lines", "accepted", (F.col("lines") - F.col("accepted")).alias("rejected"))
+
+
+# ----------------------------------------------------------------------------- standing searches
+
+
+def _append(rows: DataFrame, root: str, name: str):
+    """Append a stream's rows to the table ``name``, each exactly once, as far as input is available."""
+    return (
+        rows.writeStream.format("parquet").option("path", f"{root}/{name}").option("checkpointLocation", f"{root}/_checkpoint_{name}")
+        .trigger(availableNow=True).start()
+    )
+
+
+def stream_search_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Watch arriving vehicle and trip documents for the stored term and phrase requests.
+
+    Three tables grow under ``out_dir``: versions (when each document arrived), matches (every version that matches a request) and
+    alerts (one row per request and document, written when it first matches).  Only the alerts need state.  Returns, once the available documents
+    are processed, (query_id, doc_id, first_match_at, active); active tells whether the latest version still matches.
+    """
+    root = out_dir or scratch_path(spark, "search_alerts_stream")
+    requests = read_table(spark, data_dir, "search_queries")
+    filed = file_requests(requests.where(F.col("mode").isin("terms", "phrase")))
+    arriving = [
+        stream_table(spark, data_dir, table, max_files_per_trigger).select(F.lit(target).alias("target"), F.col("id").alias("doc_id"), "loaded_at", F.col(f"body.{text}").alias("text"))
+        for target, table, text in (("cars", "vehicle_docs", "inspection_report"), ("drivers", "trip_docs", "waybill"))
+    ]
+    docs = arriving[0].unionByName(arriving[1])
+    watched = _append(docs.select("target", "doc_id", "loaded_at"), root, "versions")
+    matched = _append(matching_requests(docs, "text", filed).select("query_id", "target", "doc_id", "loaded_at"), root, "matches")
+    _run(watched)
+    _run(matched)
+    matches, versions = existing_table(spark, f"{root}/matches"), existing_table(spark, f"{root}/versions")
+    if matches is None or versions is None:
+        return spark.createDataFrame([], "query_id bigint, doc_id bigint, first_match_at timestamp_ntz, active boolean")
+    with _state_on_disk(spark):
+        first = spark.readStream.schema(matches.schema).parquet(f"{root}/matches").dropDuplicates(["query_id", "doc_id"])
+        _run(_append(first, root, "alerts"))
+    latest = versions.groupBy("target", "doc_id").agg(F.max("loaded_at").alias("latest"))
+    spans = matches.groupBy("query_id", "target", "doc_id").agg(F.min("loaded_at").alias("first_match_at"), F.max("loaded_at").alias("last"))
+    return spans.join(latest, ["target", "doc_id"]).select("query_id", "doc_id", "first_match_at", (F.col("last") == F.col("latest")).alias("active"))

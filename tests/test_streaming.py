@@ -79,3 +79,20 @@ def test_ingest_monitor_in_any_order_and_after_restarts(spark, sf0001, tmp_path)
     got = jobs.ingest_monitor_hourly(spark, data, out)  # a restart with nothing new
     expect = jobs.ingest_monitor_hourly(spark, sf0001, str(tmp_path / "whole"))
     assert as_sorted_rows(got.collect()) == as_sorted_rows(expect.collect())
+
+
+def test_search_alerts_in_any_batches_and_written_once(spark, sf0001, tmp_path):
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    read_table(spark, sf0001, "search_queries").write.parquet(os.path.join(data, "search_queries.parquet"))
+    for table in ("vehicle_docs", "trip_docs"):
+        land(spark, sf0001, data, table, "loaded_at", 3, 2)
+    before = jobs.stream_search_alerts(spark, data, out, max_files_per_trigger=1).count()
+    for table in ("vehicle_docs", "trip_docs"):
+        land(spark, sf0001, data, table, "loaded_at", 3, 3, start=2)  # the rest arrives after a stop
+    got = jobs.stream_search_alerts(spark, data, out).collect()
+    again = jobs.stream_search_alerts(spark, data, out).collect()  # a restart with nothing new
+    whole = jobs.stream_search_alerts(spark, sf0001, str(tmp_path / "whole")).collect()
+    assert as_sorted_rows(got) == as_sorted_rows(whole) == as_sorted_rows(again)
+    assert 0 < before < len(got) and not all(r.active for r in got)
+    alerts = spark.read.parquet(os.path.join(out, "alerts"))
+    assert sorted((r.query_id, r.doc_id) for r in alerts.collect()) == sorted((r.query_id, r.doc_id) for r in got)
