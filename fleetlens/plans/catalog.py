@@ -97,6 +97,9 @@ JOBS: dict[str, Job] = {
     "embed_waybills_tfidf": vectors.embed_waybills_tfidf,
     "similar_waybills_to_text": vectors.similar_waybills_to_text,
     "embed_waybills_learned": vectors.embed_waybills_learned,
+    "search_waybills_by_meaning": vectors.search_waybills_by_meaning,
+    "vehicle_report_neighbours": vectors.vehicle_report_neighbours,
+    "missing_weight_estimates": vectors.missing_weight_estimates,
     # streaming
     "stream_fleet_documents": streaming.stream_fleet_documents,
     "streaming_trips_per_day": streaming.streaming_trips_per_day,
