@@ -7,12 +7,13 @@ that holds a large share of the rows is combined before the shuffle.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.sources.tables import existing_table
+from fleetlens.sources.tables import write_table
 
 
 def _fields(struct_col: str, fields: Sequence[str]) -> Column:
@@ -82,18 +83,35 @@ def merge_latest(frames: Sequence[DataFrame], key: str, order: Sequence[str]) ->
     return union.groupBy(key).agg(best).select(key, *[F.col(f"_w.{c}").alias(c) for c in cols])
 
 
+def _snapshots(spark: SparkSession, root: str) -> tuple[int | None, int]:
+    """Number of the newest complete snapshot under ``root``, and the next free number.
+
+    A snapshot is complete once Spark has written its success marker; what a failed write left behind is passed over.
+    """
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    files = hadoop.Path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def numbers(ending: str) -> list[int]:
+        found = files.globStatus(hadoop.Path(f"{root}/version=*{ending}")) or []
+        return [int(re.search(r"version=([0-9]+)", f.getPath().toString().removeprefix(root))[1]) for f in found]
+
+    return max(numbers("/_SUCCESS"), default=None), max(numbers(""), default=0) + 1
+
+
+def current_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest complete snapshot of the table at ``root``, or None when there is none."""
+    latest, _ = _snapshots(spark, root)
+    return None if latest is None else spark.read.parquet(f"{root}/version={latest}")
+
+
 def upsert_latest(batch: DataFrame, root: str, key: str, order: Sequence[str]) -> DataFrame:
     """Merge ``batch`` into the snapshot table at ``root`` and return the new current snapshot.
 
-    Snapshots are partitions ``version=<n>`` of one Parquet table; a merge reads the newest
-    snapshot and appends the next one, so a failed write never damages the current snapshot.
+    Snapshots are folders ``version=<n>``; a merge reads the newest complete one and writes the next, so a
+    failed write never damages the current snapshot.
     """
     spark = batch.sparkSession
-    history = existing_table(spark, root)
-    latest = history.agg(F.max("version")).first()[0] if history is not None else None
-    current = history.where(F.col("version") == latest).drop("version") if latest is not None else None
+    _, number = _snapshots(spark, root)
+    current = current_snapshot(spark, root)
     merged = merge_latest([current, batch.select(*(current.columns if current is not None else batch.columns))], key, order)
-    version = 1 if latest is None else latest + 1
-    snapshot = merged.withColumn("version", F.lit(version))
-    snapshot.write.mode("append").partitionBy("version").parquet(root)
-    return spark.read.schema(snapshot.schema).parquet(root).where(F.col("version") == version).drop("version")
+    return write_table(merged, f"{root}/version={number}")

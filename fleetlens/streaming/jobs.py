@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fleetlens.operators.standing import file_requests, matching_requests
-from fleetlens.operators.versions import upsert_latest
+from fleetlens.operators.versions import current_snapshot, upsert_latest
 from fleetlens.session import scratch_path
 from fleetlens.sources.documents import TRIPS, VEHICLES, line_verdicts, load_lines
 from fleetlens.sources.tables import existing_table, read_table, stream_table
@@ -45,18 +45,12 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(key, before) if before else spark.conf.unset(key)
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet output with at least one row was committed at ``path``."""
-    table = existing_table(spark, path)
-    return table is not None and not table.isEmpty()
-
-
-def _read_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
-    history = existing_table(spark, root)
-    if history is None:
-        return None
-    latest = history.agg(F.max("version")).first()[0]
-    return history.where(F.col("version") == latest).drop("version")
+def _append(rows: DataFrame, root: str, name: str):
+    """Append a stream's rows to the table ``name``, each exactly once, as far as input is available."""
+    return (
+        rows.writeStream.format("parquet").option("path", f"{root}/{name}").option("checkpointLocation", f"{root}/_checkpoint_{name}")
+        .trigger(availableNow=True).start()
+    )
 
 
 # ----------------------------------------------------------------------------- documents
@@ -65,18 +59,11 @@ def _read_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
 def _ingest_batch(root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        from fleetlens.plans.ingest import rejected_lines
-
-        rejected = rejected_lines(batch)
-        target = f"{root}/quarantine/batch_id={batch_id}"
-        # a batch replayed after a failure finds its committed quarantine and leaves it as it is
-        if not _committed(batch.sparkSession, target):
-            rejected.write.mode("append").parquet(target)
-        for collection, name in ((VEHICLES, "cars"), (TRIPS, "drivers")):
+        for collection in (VEHICLES, TRIPS):
             accepted, _ = load_lines(batch, collection)
             rows = accepted.select("id", *collection.columns, "received_at", "line_id")
             if not rows.isEmpty():
-                upsert_latest(rows, f"{root}/{name}", "id", ["received_at", "line_id"])
+                upsert_latest(rows, f"{root}/{collection.index}", "id", ["received_at", "line_id"])
         batch.unpersist()
 
     return handle
@@ -86,6 +73,8 @@ def stream_fleet_documents(spark: SparkSession, data_dir: str, out_dir: str | No
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest raw document lines continuously: upsert both collections by id and quarantine bad lines.
 
+    Two queries read the lines, one for each purpose, and each keeps its own progress.  Merging a batch again changes nothing.
+
     Returns, once the available lines are processed, the winning line of every accepted document:
     (index, id, line_id, received_at).
     """
@@ -97,10 +86,13 @@ def stream_fleet_documents(spark: SparkSession, data_dir: str, out_dir: str | No
         .trigger(availableNow=True)
         .start()
     )
+    refused = line_verdicts(lines).where(F.col("reason").isNotNull())
+    quarantine = _append(refused.select("line_id", "file", "received_at", "line", "reason"), root, "quarantine")
     _run(query)
+    _run(quarantine)
     out = None
     for name in ("cars", "drivers"):
-        snap = _read_snapshot(spark, f"{root}/{name}")
+        snap = current_snapshot(spark, f"{root}/{name}")
         if snap is None:
             continue
         part = snap.select(F.lit(name).alias("index"), "id", "line_id", "received_at")
@@ -145,7 +137,7 @@ def streaming_trips_per_day(spark: SparkSession, data_dir: str, out_dir: str | N
     )
     _run(late_q)
     _run(count_q)
-    daily = _read_snapshot(spark, f"{root}/daily_counts")
+    daily = current_snapshot(spark, f"{root}/daily_counts")
     if daily is None:
         daily = spark.createDataFrame([], "trip_date date, trips bigint")
     late_rows = existing_table(spark, f"{root}/late_rows")
@@ -176,7 +168,7 @@ def _trip_version_deltas(key, frames, state):
     if prev is not None:
         state.update(prev)
     yield pd.DataFrame({
-        "vehicle_id": pd.array(vehicles, dtype="Int64"), "dtrips": np.asarray(trips, dtype=np.int64),
+        "vehicle_id": pd.Series(vehicles, dtype="object"), "dtrips": np.asarray(trips, dtype=np.int64),
         "dticks": np.asarray(hours, dtype=np.int64),
     })
 
@@ -192,14 +184,14 @@ def streaming_hours_per_vehicle(spark: SparkSession, data_dir: str, out_dir: str
     root = out_dir or scratch_path(spark, "hours_per_vehicle_stream")
     docs = stream_table(spark, data_dir, "trip_docs", max_files_per_trigger)
     versions = docs.select(
-        "id", "loaded_at", F.col("body.vehicle_id").alias("vehicle_id"),
+        "id", "loaded_at", F.col("body.vehicle_id").cast("string").alias("vehicle_id"),  # pandas would round large ids beside nulls
         F.coalesce(F.round(F.col("body.duration").cast("decimal(38,9)") * _HOUR_SCALE).cast("bigint"), F.lit(0)).alias("ticks"),
     )
     deltas = versions.groupBy("id").applyInPandasWithState(
-        _trip_version_deltas, "vehicle_id bigint, dtrips bigint, dticks bigint",
-        "vehicle_id bigint, ticks bigint, loaded_at timestamp_ntz", "append", GroupStateTimeout.NoTimeout,
+        _trip_version_deltas, "vehicle_id string, dtrips bigint, dticks bigint",
+        "vehicle_id string, ticks bigint, loaded_at timestamp_ntz", "append", GroupStateTimeout.NoTimeout,
     )
-    totals = deltas.groupBy("vehicle_id").agg(F.sum("dtrips").alias("trips"), F.sum("dticks").alias("ticks"))
+    totals = deltas.groupBy(F.col("vehicle_id").cast("bigint").alias("vehicle_id")).agg(F.sum("dtrips").alias("trips"), F.sum("dticks").alias("ticks"))
 
     def merge_totals(batch: DataFrame, batch_id: int) -> None:
         upsert_latest(batch.withColumn("_batch", F.lit(batch_id)), f"{root}/totals", "vehicle_id", ["_batch"])
@@ -209,7 +201,7 @@ def streaming_hours_per_vehicle(spark: SparkSession, data_dir: str, out_dir: str
         .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start()
     )
     _run(query)
-    snap = _read_snapshot(spark, f"{root}/totals")
+    snap = current_snapshot(spark, f"{root}/totals")
     if snap is None:
         return spark.createDataFrame([], "vehicle_id bigint, trips bigint, hours double")
     return snap.where(F.col("vehicle_id").isNotNull() & (F.col("trips") > 0)).select(
@@ -225,7 +217,8 @@ def ingest_monitor_hourly(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Lines received, accepted and rejected per file in hourly windows of arrival time.
 
     Every window stays in the stream's state, as hours are few, so files may land in any order.  A micro-batch
-    updates the windows that it changes in the table of windows; a window is complete once a later one exists.
+    updates the windows that it changes in the table of windows.  A window is complete once a later one exists; it is then written to the
+    table complete_windows, once, and again with the corrected counts only if an older line still arrives.
     """
     root = out_dir or scratch_path(spark, "ingest_monitor")
     lines = line_verdicts(stream_table(spark, data_dir, "fleet_doc_lines", max_files_per_trigger))
@@ -235,14 +228,20 @@ def ingest_monitor_hourly(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     def merge_windows(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select(F.struct("file", F.col("hour.start").alias("window_start")).alias("slot"), "lines", "accepted", F.lit(batch_id).alias("_batch"))
-        upsert_latest(changed, f"{root}/windows", "slot", ["_batch"])
+        table = upsert_latest(changed, f"{root}/windows", "slot", ["_batch"]).select("slot", "lines", "accepted")
+        latest = table.agg(F.max("slot.window_start")).first()[0]
+        complete = table.where(F.col("slot.window_start") < F.lit(latest))
+        known = existing_table(table.sparkSession, f"{root}/complete_windows")
+        if known is not None:
+            complete = complete.join(known.select("slot", "lines", "accepted"), ["slot", "lines", "accepted"], "left_anti")
+        complete.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(f"{root}/complete_windows")
 
     query = (
         windows.writeStream.outputMode("update").foreachBatch(merge_windows)
         .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start()
     )
     _run(query)
-    found = _read_snapshot(spark, f"{root}/windows")
+    found = current_snapshot(spark, f"{root}/windows")
     if found is None:
         return spark.createDataFrame([], "file string, window_start timestamp_ntz, lines bigint, accepted bigint, rejected bigint")
     return found.select("slot.file", "slot.window_start", "lines", "accepted", (F.col("lines") - F.col("accepted")).alias("rejected"))
@@ -251,14 +250,6 @@ def ingest_monitor_hourly(spark: SparkSession, data_dir: str, out_dir: str | Non
 # ----------------------------------------------------------------------------- standing searches
 
 
-def _append(rows: DataFrame, root: str, name: str):
-    """Append a stream's rows to the table ``name``, each exactly once, as far as input is available."""
-    return (
-        rows.writeStream.format("parquet").option("path", f"{root}/{name}").option("checkpointLocation", f"{root}/_checkpoint_{name}")
-        .trigger(availableNow=True).start()
-    )
-
-
 def stream_search_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Watch arriving vehicle and trip documents for the stored term and phrase requests.
 

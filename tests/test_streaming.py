@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numeric import exact_sum
+from fleetlens.operators.versions import upsert_latest
 from fleetlens.plans import ingest
 from fleetlens.plans.fleet import current_trip_frame
 from fleetlens.sources.tables import read_table
@@ -96,3 +97,30 @@ def test_search_alerts_in_any_batches_and_written_once(spark, sf0001, tmp_path):
     assert 0 < before < len(got) and not all(r.active for r in got)
     alerts = spark.read.parquet(os.path.join(out, "alerts"))
     assert sorted((r.query_id, r.doc_id) for r in alerts.collect()) == sorted((r.query_id, r.doc_id) for r in got)
+
+
+def test_complete_windows_are_written_once(spark, sf0001, tmp_path):
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    land(spark, sf0001, data, "fleet_doc_lines", "received_at", 3, 3)
+    got = jobs.ingest_monitor_hourly(spark, data, out, max_files_per_trigger=1)
+    jobs.ingest_monitor_hourly(spark, data, out)
+    last = got.agg(F.max("window_start")).first()[0]
+    newest = spark.read.parquet(os.path.join(out, "complete_windows")).groupBy("slot").agg(F.max_by("lines", "batch").alias("lines"), F.count("*").alias("n"))
+    expect = [(r.file, r.window_start, r.lines) for r in got.collect() if r.window_start < last]
+    assert as_sorted_rows([(r.slot.file, r.slot.window_start, r.lines) for r in newest.collect()]) == as_sorted_rows(expect)
+
+
+def test_large_vehicle_ids_stay_exact_beside_nulls(spark, tmp_path):
+    large = (1 << 53) + 1
+    rows = [(i, "drivers", "_doc", i, (vehicle, 1.5)) for i, vehicle in enumerate([large, None, large, large + 1])]
+    docs = spark.createDataFrame(rows, "id long, index string, doc_type string, t int, body struct<vehicle_id: long, duration: double>")
+    docs.withColumn("loaded_at", F.expr("timestamp_ntz'2025-01-01' + make_interval(0, 0, 0, 0, t)")).drop("t").coalesce(1).write.parquet(str(tmp_path / "trip_docs.parquet"))
+    assert sorted(map(tuple, jobs.streaming_hours_per_vehicle(spark, str(tmp_path), str(tmp_path / "out")).collect())) == [(large, 2, 3.0), (large + 1, 1, 1.5)]
+
+
+def test_a_half_written_snapshot_is_passed_over(spark, tmp_path):
+    root, batch = str(tmp_path / "table"), lambda *rows: spark.createDataFrame(rows, "id long, at int")
+    upsert_latest(batch((1, 1), (2, 1)), root, "id", ["at"])
+    batch((9, 9)).write.parquet(f"{root}/version=2")
+    os.remove(f"{root}/version=2/_SUCCESS")  # as if the write had been cut off
+    assert sorted(map(tuple, upsert_latest(batch((2, 5)), root, "id", ["at"]).collect())) == [(1, 1), (2, 5)]
