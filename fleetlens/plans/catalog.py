@@ -49,6 +49,9 @@ JOBS: dict[str, Job] = {
     "orphan_trips_by_month": reports.orphan_trips_by_month,
     "weekly_vehicle_utilisation": reports.weekly_vehicle_utilisation,
     "driver_route_profile": reports.driver_route_profile,
+    "vehicle_use_since_service": reports.vehicle_use_since_service,
+    "corrected_trip_drift": reports.corrected_trip_drift,
+    "service_interval_by_type": reports.service_interval_by_type,
     # full-text search
     "index_inspection_reports": search.index_inspection_reports,
     "index_waybills": search.index_waybills,

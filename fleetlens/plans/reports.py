@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.numeric import exact_mean, exact_sum
-from fleetlens.functions.parsing import origin_city, waybill_remark, waybill_route, waybill_weight
+from fleetlens.functions.numeric import EXACT_SUM_TYPE, exact_mean, exact_sum
+from fleetlens.functions.parsing import origin_city, report_oil_change, waybill_remark, waybill_route, waybill_weight
 from fleetlens.operators.aggregations import agg_date_histogram, agg_histogram, agg_nested
 from fleetlens.operators.search import match_terms, phrase_occurrences
 from fleetlens.operators.tables import link_audit, overdue_report, top_per_group, usage_report
+from fleetlens.operators.versions import latest_versions
 from fleetlens.plans.fleet import AS_OF, current_trip_frame, current_vehicle_frame, typed_vehicles, vehicle_ids
 from fleetlens.session import broadcast_if_small
+from fleetlens.sources.tables import read_table
 
 
 def _per_vehicle(trips: DataFrame, extra: dict | None = None) -> DataFrame:
@@ -272,3 +274,49 @@ def driver_route_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = legs.groupBy("driver_id", "origin_city", "dest_city").agg(F.count(F.lit(1)).alias("trips"))
     total = F.sum("trips").over(Window.partitionBy("driver_id"))
     return pairs.withColumn("share", F.col("trips") / total)
+
+
+def vehicle_use_since_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every vehicle has been driven since its last preventive service, and whether its report asks for an oil change.
+
+    Trips are summed per vehicle and day before the join, so a hot vehicle brings one row a day.
+    """
+    vehicles = current_vehicle_frame(spark, data_dir, ["service_date", "inspection_report"]).select(
+        "vehicle_id", "service_date", report_oil_change("inspection_report").alias("oil_change")
+    )
+    trips = current_trip_frame(spark, data_dir, ["vehicle_id", "trip_date", "duration"]).where("vehicle_id IS NOT NULL AND trip_date IS NOT NULL")
+    days = trips.groupBy(F.col("vehicle_id").alias("used"), "trip_date").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("duration").cast(EXACT_SUM_TYPE)).alias("h"))
+    later = (F.col("vehicle_id") == F.col("used")) & (F.col("trip_date") > F.col("service_date"))
+    use = vehicles.join(days, later, "left").groupBy("vehicle_id", "service_date", "oil_change").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("trips"), F.coalesce(F.sum("h").cast("double"), F.lit(0.0)).alias("hours"), F.max("trip_date").alias("last_trip_date")
+    )
+    served = F.col("service_date").isNotNull()
+    return use.select("vehicle_id", "service_date", F.when(served, F.col("trips")).alias("trips"), F.when(served, F.col("hours")).alias("hours"), "last_trip_date", "oil_change")
+
+
+def corrected_trip_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle type, how often trips are re-sent and how far the corrections move their duration."""
+    trips = latest_versions(
+        read_table(spark, data_dir, "trip_docs"), ["vehicle_id", "duration"], first_order_as="first_loaded_at", first_fields=["duration"]
+    )
+    types = typed_vehicles(spark, data_dir).select("vehicle_id", "vehicle_type")
+    typed = trips.join(broadcast_if_small(types), "vehicle_id", "left")
+    resent = F.col("loaded_at") > F.col("first_loaded_at")
+    drift = F.when(resent, F.abs(F.col("duration") - F.col("first_duration")))
+    count = lambda condition: F.count(F.when(resent & condition, 1))
+    return typed.withColumn("drift", drift).groupBy("vehicle_type").agg(
+        F.count(F.lit(1)).alias("trips"), count(F.lit(True)).alias("resent"), count(F.col("duration") > F.col("first_duration")).alias("longer"),
+        count(F.col("duration") < F.col("first_duration")).alias("shorter"), exact_mean("drift").alias("mean_drift"), F.percentile("drift", 0.5).alias("median_drift"),
+    )
+
+
+def service_interval_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle type, the days between a vehicle's successive service dates across all versions of its document."""
+    dates = read_table(spark, data_dir, "vehicle_docs").select(F.col("id").alias("vehicle_id"), F.col("body.service_date").alias("served")).where("served IS NOT NULL").distinct()
+    before = F.lag("served").over(Window.partitionBy("vehicle_id").orderBy("served"))
+    intervals = dates.select("vehicle_id", F.datediff("served", before).alias("days")).where("days IS NOT NULL")
+    typed = intervals.join(typed_vehicles(spark, data_dir).select("vehicle_id", "vehicle_type"), "vehicle_id")
+    return typed.groupBy("vehicle_type").agg(
+        F.count_distinct("vehicle_id").alias("vehicles"), F.count(F.lit(1)).alias("intervals"), F.min("days").alias("min_days"), F.max("days").alias("max_days"),
+        F.avg("days").alias("mean_days"), F.percentile("days", 0.5).alias("median_days"),
+    )
