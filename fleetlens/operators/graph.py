@@ -250,3 +250,27 @@ def cheapest_chains(legs: DataFrame, source: DataFrame) -> DataFrame:
         fallen = costs.where("was IS NULL OR cost < was").select("vertex", "cost")
         costs = costs.select("vertex", "cost")
     return costs
+
+
+def link_importance(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
+    """PageRank of every vertex of ``links`` (src, dst, weight): (vertex, importance), adding up to 1.
+
+    A vertex passes on ``damping`` of its importance along its links, by weight; the rest, and all importance of vertices without
+    outgoing links, is shared by all vertices alike.  Rounds go on until what flows along the links changes by less than ``tolerance`` in
+    total.  Links of equal ends are combined first, and each round's values are written to the shared folder.
+    """
+    spark = links.sparkSession
+    legs = links.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("weight"))
+    leaving = legs.groupBy("src").agg(F.sum("weight").alias("leaving"))
+    shares = write_table(legs.join(leaving, "src").select("src", "dst", (F.col("weight") / F.col("leaving")).alias("share")), scratch_path(spark, "shares"))
+    ends = shares.select(F.col("src").alias("vertex")).unionByName(shares.select(F.col("dst").alias("vertex"))).distinct()
+    flows = write_table(ends.select("vertex", F.lit(0.0).alias("flow")), scratch_path(spark, "flows"))
+    n, total, change = flows.count(), 0.0, 1.0
+    while n and change > tolerance:
+        ranks = flows.select("vertex", "flow", (F.col("flow") + F.lit((1 - total) / n)).alias("rank"))
+        passed = shares.join(ranks, F.col("src") == F.col("vertex")).select(F.col("dst").alias("vertex"), (damping * F.col("rank") * F.col("share")).alias("flow"), F.lit(0.0).alias("was"))
+        both = passed.unionByName(ranks.select("vertex", F.lit(0.0).alias("flow"), F.col("flow").alias("was")))
+        new = write_table(both.groupBy("vertex").agg(F.sum("flow").alias("flow"), F.sum("was").alias("was")), scratch_path(spark, "flows"))
+        total, change = new.agg(F.sum("flow"), F.sum(F.abs(F.col("flow") - F.col("was")))).first()
+        flows = new.select("vertex", "flow")
+    return flows.select("vertex", (F.col("flow") + F.lit((1 - total) / max(n, 1))).alias("importance"))

@@ -177,11 +177,18 @@ def synth_vehicles(keys: DataFrame, key: str, seed: int, as_of: str) -> DataFram
 
 
 def synth_trips(keys: DataFrame, key: str, vehicles: DataFrame, vehicle_key: str, seed: int,
-                first_day: str, last_day: str) -> DataFrame:
-    """One trip per key (driver = key): name, date, vehicle, waybill, address and duration."""
-    df = keys.select(F.col(key).cast("bigint").alias("trip_id")).withColumn("driver_id", F.col("trip_id"))
+                first_day: str, last_day: str, drivers: DataFrame | None = None, driver_key: str = "driver_id") -> DataFrame:
+    """One trip per key: driver, name, date, vehicle, waybill, address and duration.
+
+    Each trip has its own driver (driver = key), or one drawn from ``drivers``, who then has the same name on every trip.
+    """
+    df = keys.select(F.col(key).cast("bigint").alias("trip_id"))
     k = "trip_id"
-    df = synth_names(df, "driver_name", k, seed)
+    if drivers is None:
+        df = df.withColumn("driver_id", F.col(k))
+    else:
+        df = synth_foreign_keys(df, "driver_id", k, seed, drivers, driver_key)
+    df = synth_names(df, "driver_name", "driver_id", seed)
     df = synth_dates(df, "trip_date", k, seed, first_day, last_day)
     df = synth_foreign_keys(df, "vehicle_id", k, seed, vehicles, vehicle_key)
     df = synth_text(df, "waybill", k, seed, WAYBILL_TEMPLATE, [

@@ -65,6 +65,7 @@ JOBS: dict[str, Job] = {
     "documents_bm25_search": search.documents_bm25_search,
     "batch_search_queries": search.batch_search_queries,
     "waybill_search_facets": search.waybill_search_facets,
+    "suggest_query_words": search.suggest_query_words,
     # document ingest and export
     "load_vehicle_lines": ingest.load_vehicle_lines,
     "load_trip_lines": ingest.load_trip_lines,
@@ -77,6 +78,7 @@ JOBS: dict[str, Job] = {
     "fleet_round_trip_check": ingest.fleet_round_trip_check,
     "generate_vehicle_documents": generate.generate_vehicle_documents,
     "generate_trip_documents": generate.generate_trip_documents,
+    "generate_recurring_driver_trips": generate.generate_recurring_driver_trips,
     # graphs
     "build_driver_vehicle_graph": graph.build_driver_vehicle_graph,
     "tipper_drivers_in_month": graph.tipper_drivers_in_month,
@@ -89,6 +91,8 @@ JOBS: dict[str, Job] = {
     "supplier_part_degrees": graph.supplier_part_degrees,
     "city_route_degrees": graph.city_route_degrees,
     "fastest_chains_from_depot": graph.fastest_chains_from_depot,
+    "street_importance": graph.street_importance,
+    "empty_runs_between_cities": graph.empty_runs_between_cities,
     # vectors
     "latest_waybill_vectors": vectors.latest_waybill_vectors,
     "duplicate_waybill_vectors": vectors.duplicate_waybill_vectors,

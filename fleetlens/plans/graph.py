@@ -18,11 +18,13 @@ from fleetlens.operators.graph import (
     connected_components,
     graph_degrees,
     graph_match,
+    link_importance,
     shared_neighbors,
     undirected_pairs,
     vertex_id,
 )
 from fleetlens.operators.search import phrase_occurrences
+from fleetlens.operators.sequences import with_successor
 from fleetlens.plans.fleet import current_trip_frame, current_vehicle_frame, vehicle_ids
 from fleetlens.session import scratch_path
 from fleetlens.sources.tables import read_table, write_table
@@ -187,3 +189,25 @@ def fastest_chains_from_depot(spark: SparkSession, data_dir: str) -> DataFrame:
     direct = legs.join(F.broadcast(depot), F.col("src") == F.col("vertex")).select("dst", F.col("cost").alias("direct_hours"))
     chains = cheapest_chains(legs.select("src", "dst", "cost"), depot).join(F.broadcast(depot), "vertex", "left_anti")
     return chains.join(direct, F.col("vertex") == F.col("dst"), "left").select("vertex.city", "vertex.street", F.col("cost").alias("hours"), "direct_hours")
+
+
+def street_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every street matters to the road network: its share of importance by PageRank, and the trips that arrive there."""
+    legs = stop_trips(spark, data_dir).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
+    legs = write_table(legs, scratch_path(spark, "street_trips"))
+    arrivals = legs.groupBy(F.col("dst").alias("vertex")).agg(F.sum("weight").alias("arrivals"))
+    found = link_importance(legs).join(arrivals, "vertex", "left")
+    return found.select("vertex.city", "vertex.street", F.coalesce("arrivals", F.lit(0)).cast("bigint").alias("arrivals"), "importance")
+
+
+def empty_runs_between_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often vehicles end a trip in one city and start the next in another, and how many days lie between on average."""
+    route = waybill_route("waybill")
+    trips = current_trip_frame(spark, data_dir, ["vehicle_id", "trip_date", "waybill"]).select(
+        "trip_id", "vehicle_id", "trip_date", F.lower(route["origin_city"]).alias("origin"), F.lower(route["dest_city"]).alias("from_city")
+    )
+    runs = with_successor(trips, "vehicle_id", "trip_date", "trip_id", ["origin"]).withColumn("to_city", F.col("successor.origin"))
+    days = F.datediff("successor.trip_date", "trip_date")
+    return runs.where("from_city != to_city").groupBy("from_city", "to_city").agg(
+        F.count(F.lit(1)).alias("runs"), F.count_distinct("vehicle_id").alias("vehicles"), F.avg(days).alias("mean_days")
+    )

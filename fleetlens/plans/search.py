@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.numeric import exact_mean
 from fleetlens.functions.parsing import waybill_cargo, waybill_route
-from fleetlens.functions.text import canonical_vehicle_type
+from fleetlens.functions.text import canonical_vehicle_type, tokens
 from fleetlens.operators.aggregations import agg_facets
 from fleetlens.operators.search import (
+    QUERY_TOKEN_PATTERN,
     bm25_rank,
     build_text_index,
     match_terms,
@@ -17,6 +18,7 @@ from fleetlens.operators.search import (
     request_index,
     run_search_requests,
 )
+from fleetlens.operators.spelling import similar_words
 from fleetlens.operators.standing import file_requests, matching_requests
 from fleetlens.plans.fleet import current_trip_frame, current_vehicle_frame
 from fleetlens.session import ensure_checkpoint_dir, scratch_path, spread
@@ -145,3 +147,19 @@ def waybill_search_facets(spark: SparkSession, data_dir: str, cities: int = 5) -
     facets = agg_facets(hits, "query_id", "city", "cargo", cities, {"drivers": F.count_distinct("driver_id"), "mean_hours": exact_mean("duration")},
                         outer_count_as="city_trips", count_as="trips", rank_as="city_rank")
     return facets.select("query_id", "city_rank", "city", "city_trips", "cargo", "trips", "drivers", "mean_hours")
+
+
+def suggest_query_words(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """For every whole word of a stored request, the closest other spellings in the texts that it searches."""
+    requests = read_table(spark, data_dir, "search_queries")
+    words = F.array_distinct(F.regexp_extract_all(F.lower("query_text"), F.lit(QUERY_TOKEN_PATTERN), 0))
+    asked = requests.select("query_id", F.col("target").alias("group"), F.explode(words).alias("word")).where(~F.col("word").endswith("*"))
+    reports = current_vehicle_frame(spark, data_dir, ["inspection_report"]).select(F.lit("cars").alias("group"), F.col("inspection_report").alias("text"))
+    waybills = current_trip_frame(spark, data_dir, ["waybill"]).select(F.lit("drivers").alias("group"), F.col("waybill").alias("text"))
+    held = reports.unionByName(waybills).select("group", F.explode(F.array_distinct(tokens("text"))).alias("word"))
+    vocabulary = write_table(held.groupBy("group", "word").agg(F.count(F.lit(1)).alias("documents")), scratch_path(spark, "vocabulary"))
+    found = similar_words(asked.select("group", "word").distinct(), vocabulary, k)
+    own = vocabulary.withColumnRenamed("documents", "word_documents")
+    return asked.join(found, ["group", "word"]).join(own, ["group", "word"], "left").select(
+        "query_id", "word", "rank", F.coalesce("word_documents", F.lit(0)).cast("bigint").alias("word_documents"), "suggestion", "distance", "documents"
+    )

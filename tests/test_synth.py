@@ -46,3 +46,17 @@ def test_trips_link_to_vehicles_and_parse(spark):
         assert dt.date(2025, 7, 1) <= r.trip_date <= dt.date(2025, 12, 31)
         assert 0.3 <= r.duration <= 14.0 and len(r.driver_name.split(" ")) >= 3
     assert len({r.vehicle_id for r in rows}) > 30  # uniform over the parents
+
+
+def test_recurring_drivers_keep_their_name(spark, sf0001):
+    from fleetlens.plans.generate import generate_recurring_driver_trips
+    from fleetlens.sources.tables import read_table
+
+    docs = read_table(spark, sf0001, "trip_docs")
+    drivers = {r[0] for r in docs.select("body.driver_id").distinct().collect()} - {None}
+    rows = generate_recurring_driver_trips(spark, sf0001).collect()
+    assert sorted(r.trip_id for r in rows) == sorted(r.id for r in docs.select("id").distinct().collect())
+    assert {r.driver_id for r in rows} <= drivers and len({r.driver_id for r in rows}) > len(drivers) / 2
+    assert len({(r.driver_id, r.driver_name) for r in rows}) == len({r.driver_id for r in rows})
+    assert all(v is not None for r in rows for v in r)
+    assert sorted(rows) == sorted(generate_recurring_driver_trips(spark, sf0001).collect())
