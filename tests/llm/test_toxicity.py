@@ -29,6 +29,23 @@ def test_rude_texts_score_high(spark):
         assert (r.score < 0.3) or all(e.toxic for e in r.evidence)
 
 
+def test_examples_do_not_judge_themselves(spark):
+    docs = spark.createDataFrame([(str(i), t) for i, t, *_ in rows()[:-1]], "name string, text string")
+    labels = [(str(i), int(200 <= i < 260)) for i in range(260)] + [("201", 0), ("3", 1)]  # 201 has two labels, 3 a wrong one
+    got = {r.name: r for r in toxicity.score_texts(docs, spark.createDataFrame(labels, "id string, toxic int"), "name").collect()}
+    assert all(r.name not in {e.id for e in r.evidence} for r in got.values())
+    assert got["3"].score < 0.3 <= got["201"].score
+    assert any(e.id == "201" and e.toxic for r in got.values() for e in r.evidence)
+
+
+def test_curve_gives_the_share_of_toxic_examples():
+    x = np.repeat([-2.0, 0.0, 1.0], 4000)
+    true = 1 / (1 + np.exp(-(2 * x - 1)))
+    slope, offset = toxicity.logistic_curve(x, (np.random.default_rng(2).random(len(x)) < true).astype(float))
+    assert abs(slope - 2) < 0.2 and abs(offset + 1) < 0.2
+    assert toxicity.logistic_curve(np.zeros(0), np.zeros(0)) == (1.0, 0.0)
+
+
 def test_without_labels_or_documents(spark):
     docs = spark.createDataFrame(rows(), SCHEMA)
     none = spark.createDataFrame([], "id long, toxic int")
@@ -51,4 +68,6 @@ def test_neighbours_equal_brute_force():
             cosines = np.sort(dense @ dense[row])[::-1][:15]
             found = index.nearest(*vectors[row], 15)
             assert np.allclose(found[1], cosines[cosines > 0])
+            others = np.sort(np.delete(dense @ dense[row], row))[::-1][:15]
+            assert np.allclose(index.nearest(*vectors[row], 15, own=row)[1], others[others > 0])
             assert np.allclose(dense[found[0]] @ dense[row], found[1])
