@@ -83,19 +83,20 @@ def merge_latest(frames: Sequence[DataFrame], key: str, order: Sequence[str]) ->
     return union.groupBy(key).agg(best).select(key, *[F.col(f"_w.{c}").alias(c) for c in cols])
 
 
-def _snapshots(spark: SparkSession, root: str) -> tuple[int | None, int]:
-    """Number of the newest complete snapshot under ``root``, and the next free number.
+def snapshot_numbers(spark: SparkSession, root: str, complete: bool = True) -> list[int]:
+    """Numbers of the snapshots under ``root``, ascending: the complete ones, or all that were begun.
 
     A snapshot is complete once Spark has written its success marker; what a failed write left behind is passed over.
     """
     hadoop = spark._jvm.org.apache.hadoop.fs
     files = hadoop.Path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+    found = files.globStatus(hadoop.Path(f"{root}/version=*{'/_SUCCESS' if complete else ''}")) or []
+    return sorted(int(re.search(r"version=([0-9]+)", f.getPath().toString().removeprefix(root))[1]) for f in found)
 
-    def numbers(ending: str) -> list[int]:
-        found = files.globStatus(hadoop.Path(f"{root}/version=*{ending}")) or []
-        return [int(re.search(r"version=([0-9]+)", f.getPath().toString().removeprefix(root))[1]) for f in found]
 
-    return max(numbers("/_SUCCESS"), default=None), max(numbers(""), default=0) + 1
+def _snapshots(spark: SparkSession, root: str) -> tuple[int | None, int]:
+    """Number of the newest complete snapshot under ``root``, and the next free number."""
+    return max(snapshot_numbers(spark, root), default=None), max(snapshot_numbers(spark, root, complete=False), default=0) + 1
 
 
 def current_snapshot(spark: SparkSession, root: str) -> DataFrame | None:

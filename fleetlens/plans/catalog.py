@@ -66,6 +66,7 @@ JOBS: dict[str, Job] = {
     "batch_search_queries": search.batch_search_queries,
     "waybill_search_facets": search.waybill_search_facets,
     "suggest_query_words": search.suggest_query_words,
+    "update_search_index": search.update_search_index,
     # document ingest and export
     "load_vehicle_lines": ingest.load_vehicle_lines,
     "load_trip_lines": ingest.load_trip_lines,

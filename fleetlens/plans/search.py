@@ -9,6 +9,7 @@ from fleetlens.functions.numeric import exact_mean
 from fleetlens.functions.parsing import waybill_cargo, waybill_route
 from fleetlens.functions.text import canonical_vehicle_type, tokens
 from fleetlens.operators.aggregations import agg_facets
+from fleetlens.operators.index_updates import apply_delivery, current_entries
 from fleetlens.operators.search import (
     QUERY_TOKEN_PATTERN,
     bm25_rank,
@@ -20,6 +21,7 @@ from fleetlens.operators.search import (
 )
 from fleetlens.operators.spelling import similar_words
 from fleetlens.operators.standing import file_requests, matching_requests
+from fleetlens.operators.versions import latest_versions
 from fleetlens.plans.fleet import current_trip_frame, current_vehicle_frame
 from fleetlens.session import ensure_checkpoint_dir, scratch_path, spread
 from fleetlens.sources.tables import read_table, write_table
@@ -163,3 +165,18 @@ def suggest_query_words(spark: SparkSession, data_dir: str, k: int = 3) -> DataF
     return asked.join(found, ["group", "word"]).join(own, ["group", "word"], "left").select(
         "query_id", "word", "rank", F.coalesce("word_documents", F.lit(0)).cast("bigint").alias("word_documents"), "suggestion", "distance", "documents"
     )
+
+
+def update_search_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Index reports and waybills delivery by delivery, one for each calendar month of loading; returns the index after the last."""
+    root = out_dir or scratch_path(spark, "search_index")
+    texts = (("cars", "vehicle_docs", "inspection_report"), ("drivers", "trip_docs", "waybill"))
+    tables = [(index, read_table(spark, data_dir, table), field) for index, table, field in texts]
+    month = F.trunc("loaded_at", "month").alias("month")
+    loaded = tables[0][1].select(month).unionByName(tables[1][1].select(month)).distinct()
+    for (first,) in loaded.orderBy("month").collect():
+        day = F.lit(first).cast("timestamp_ntz")
+        in_month = (F.col("loaded_at") >= day) & (F.col("loaded_at") < F.add_months(F.lit(first), 1).cast("timestamp_ntz"))
+        parts = [latest_versions(docs.where(in_month), [field]).select(F.lit(index).alias("index"), "id", F.col(field).alias("text")) for index, docs, field in tables]
+        apply_delivery(parts[0].unionByName(parts[1]), root, first.isoformat())
+    return current_entries(spark, root)
