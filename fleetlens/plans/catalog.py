@@ -93,6 +93,7 @@ JOBS: dict[str, Job] = {
     "city_route_degrees": graph.city_route_degrees,
     "fastest_chains_from_depot": graph.fastest_chains_from_depot,
     "street_importance": graph.street_importance,
+    "driver_vehicle_communities": graph.driver_vehicle_communities,
     "empty_runs_between_cities": graph.empty_runs_between_cities,
     # vectors
     "latest_waybill_vectors": vectors.latest_waybill_vectors,

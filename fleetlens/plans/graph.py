@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.numeric import exact_mean, exact_sum
 from fleetlens.functions.parsing import waybill_route
 from fleetlens.functions.text import canonical_vehicle_type, squeeze_spaces
+from fleetlens.operators.communities import merged_communities
 from fleetlens.operators.graph import (
     EdgeSpec,
     Step,
@@ -211,3 +212,14 @@ def empty_runs_between_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.where("from_city != to_city").groupBy("from_city", "to_city").agg(
         F.count(F.lit(1)).alias("runs"), F.count_distinct("vehicle_id").alias("vehicles"), F.avg(days).alias("mean_days")
     )
+
+
+def driver_vehicle_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Working groups of drivers and vehicles.  Every vehicle starts with the driver who drove it most often; groups then merge."""
+    vertices, edges = driver_vehicle_graph(spark, data_dir, with_types=False)
+    trips = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
+    trips = write_table(trips, scratch_path(spark, "driver_vehicle_trips"))
+    driver = F.regexp_extract("src", "^driver:(.*)$", 1).cast("bigint")
+    most = trips.groupBy(F.col("dst").alias("id")).agg(F.max(F.struct("weight", -driver, "src")).alias("most"))
+    members = vertices.select("id").join(most, "id", "left").select(F.col("id").alias("vertex"), F.coalesce("most.src", "id").alias("community"))
+    return merged_communities(members, trips)
