@@ -7,7 +7,7 @@ from collections import defaultdict, deque
 
 from pyspark.sql import functions as F
 
-from fleetlens.operators.graph import bfs_distances, connected_components, graph_degrees, shared_neighbors
+from fleetlens.operators.graph import bfs_distances, connected_components, graph_degrees, meetings, shared_neighbors
 
 EDGES = (
     [("a", "b"), ("b", "c"), ("c", "a"), ("a", "a"), ("a", "b")]  # triangle with a self-loop and a parallel edge
@@ -110,3 +110,10 @@ def test_build_graph_and_two_hop_pattern(spark):
     assert got == [("driver:10", "vehicle:7", "driver:11"), ("driver:11", "vehicle:7", "driver:10")]
     typed = graph_match(vertices, edges, None, [Step(vertex=F.col("vehicle_type") == "Тягач")], edge_id="trip_id")
     assert sorted(r.e1 for r in typed.collect()) == [1, 2]
+
+
+def test_hub_shared_by_all_lists_no_pairs(spark):
+    edges = [(s, 0) for s in range(200)] + [(s, 1 + s // 2) for s in range(200)]
+    df = spark.createDataFrame(edges, "src long, dst long")
+    assert meetings(df, min_shared=2).count() == 100
+    assert {(r.a, r.b, r.shared) for r in shared_neighbors(df, min_shared=2).collect()} == {(s, s + 1, 2) for s in range(0, 200, 2)}
