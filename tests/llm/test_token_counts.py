@@ -41,3 +41,17 @@ def test_only_missing_texts_are_appended(spark, tmp_path, tokenizer_file):
 
 def test_empty_table(spark, tmp_path, tokenizer_file):
     assert token_counts.count_tokens(docs(spark, TEXTS).where("false"), tokenizer_file, f"{tmp_path}/cache").collect() == []
+
+
+def test_recurring_words_are_encoded_once(tokenizer_file):
+    encoder, encoded = Tokenizer.from_file(tokenizer_file), []
+
+    def lengths(texts):
+        encoded.extend(texts)
+        return [len(encoder.encode(text, add_special_tokens=False).ids) for text in texts]
+
+    texts = ["a cold  night,\n a\u00a0 cold\x1f day ", "<|endoftext|> a cold <|endoftext|> night", " a cold day", "cold", ""] * 3
+    want = [len(encoder.encode(text, add_special_tokens=False).ids) for text in texts]
+    counts = token_counts.remembering(lengths, ["<|endoftext|>"])
+    assert counts(texts) == want and counts(texts) == want
+    assert encoded.count(" cold") == 1
