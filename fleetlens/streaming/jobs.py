@@ -11,11 +11,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fleetlens.operators.standing import file_requests, matching_requests
 from fleetlens.operators.versions import current_snapshot, upsert_latest
@@ -153,55 +150,36 @@ def streaming_trips_per_day(spark: SparkSession, data_dir: str, out_dir: str | N
 # ----------------------------------------------------------------------------- hours per vehicle
 
 
-def _trip_version_deltas(key, frames, state):
-    """Per trip: turn each newer version into a retraction of the previous one plus the new version."""
-    prev = state.get if state.exists else None
-    vehicles, trips, hours = [], [], []
-    for pdf in frames:
-        for ts, vehicle, ticks in zip(pdf["loaded_at"], pdf["vehicle_id"], pdf["ticks"]):
-            if prev is not None and ts <= prev[2]:
-                continue
-            if prev is not None:
-                vehicles.append(prev[0]); trips.append(-1); hours.append(-prev[1])
-            vehicles.append(vehicle); trips.append(1); hours.append(ticks)
-            prev = (vehicle, ticks, ts)
-    if prev is not None:
-        state.update(prev)
-    yield pd.DataFrame({
-        "vehicle_id": pd.Series(vehicles, dtype="object"), "dtrips": np.asarray(trips, dtype=np.int64),
-        "dticks": np.asarray(hours, dtype=np.int64),
-    })
-
-
 def streaming_hours_per_vehicle(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Running trips and hours per vehicle where a corrected re-send replaces the trip's earlier version.
 
-    A per-trip state keeps the version counted so far; a newer version emits a retraction of the
-    old one and the new one, and a streaming aggregation sums these per vehicle.  The totals table
-    is updated in place (by vehicle) after every micro-batch.
+    Every micro-batch merges its trips into the table counted_trips, which keeps each trip's latest version, and then updates
+    the totals of the vehicles in the table vehicle_totals.  Both merges give the same tables when a batch is replayed.  As a merge rewrites
+    its table, few large micro-batches are faster than many small ones.
     """
     root = out_dir or scratch_path(spark, "hours_per_vehicle_stream")
     docs = stream_table(spark, data_dir, "trip_docs", max_files_per_trigger)
     versions = docs.select(
-        "id", "loaded_at", F.col("body.vehicle_id").cast("string").alias("vehicle_id"),  # pandas would round large ids beside nulls
+        "id", "loaded_at", F.col("body.vehicle_id").cast("bigint").alias("vehicle_id"),
         F.coalesce(F.round(F.col("body.duration").cast("decimal(38,9)") * _HOUR_SCALE).cast("bigint"), F.lit(0)).alias("ticks"),
     )
-    deltas = versions.groupBy("id").applyInPandasWithState(
-        _trip_version_deltas, "vehicle_id string, dtrips bigint, dticks bigint",
-        "vehicle_id string, ticks bigint, loaded_at timestamp_ntz", "append", GroupStateTimeout.NoTimeout,
-    )
-    totals = deltas.groupBy(F.col("vehicle_id").cast("bigint").alias("vehicle_id")).agg(F.sum("dtrips").alias("trips"), F.sum("dticks").alias("ticks"))
 
-    def merge_totals(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch.withColumn("_batch", F.lit(batch_id)), f"{root}/totals", "vehicle_id", ["_batch"])
+    def merge_trips(batch: DataFrame, batch_id: int) -> None:
+        trips = upsert_latest(batch, f"{root}/counted_trips", "id", ["loaded_at"])
+        counted = trips.select("vehicle_id", F.lit(1).alias("trips"), "ticks")
+        known = current_snapshot(trips.sparkSession, f"{root}/vehicle_totals")
+        if known is not None:  # a vehicle may have lost all its trips
+            counted = counted.unionByName(known.select("vehicle_id", F.lit(0).alias("trips"), F.lit(0).cast("bigint").alias("ticks")))
+        totals = counted.groupBy("vehicle_id").agg(F.sum("trips").alias("trips"), F.sum("ticks").alias("ticks"))
+        upsert_latest(totals.withColumn("_batch", F.lit(batch_id)), f"{root}/vehicle_totals", "vehicle_id", ["_batch"])
 
     query = (
-        totals.writeStream.outputMode("update").foreachBatch(merge_totals)
-        .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start()
+        versions.writeStream.foreachBatch(merge_trips)
+        .option("checkpointLocation", f"{root}/_checkpoint_trips").trigger(availableNow=True).start()
     )
     _run(query)
-    snap = current_snapshot(spark, f"{root}/totals")
+    snap = current_snapshot(spark, f"{root}/vehicle_totals")
     if snap is None:
         return spark.createDataFrame([], "vehicle_id bigint, trips bigint, hours double")
     return snap.where(F.col("vehicle_id").isNotNull() & (F.col("trips") > 0)).select(

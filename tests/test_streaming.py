@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numeric import exact_sum
-from fleetlens.operators.versions import upsert_latest
+from fleetlens.operators.versions import current_snapshot, upsert_latest
 from fleetlens.plans import ingest
 from fleetlens.plans.fleet import current_trip_frame
 from fleetlens.sources.tables import read_table
@@ -35,6 +35,8 @@ def test_hours_per_vehicle_survives_restart(spark, sf0001, tmp_path):
     cur = current_trip_frame(spark, sf0001, ["vehicle_id", "duration"]).where(F.col("vehicle_id").isNotNull())
     expect = cur.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("trips"), exact_sum("duration").alias("hours"))
     assert as_sorted_rows(got.collect()) == as_sorted_rows(expect.collect())
+    counted = current_snapshot(spark, f"{out}/counted_trips")  # one version of each trip, not a Python state for each
+    assert counted.count() == read_table(spark, sf0001, "trip_docs").select("id").distinct().count()
 
 
 def test_trips_per_day_any_batches(spark, sf0001, tmp_path):
