@@ -19,6 +19,8 @@ from fleetlens.session import scratch_path
 from fleetlens.sources.tables import write_table
 
 PIVOTS = 128
+# A query may visit every cell, so only this many are copied to their cells at a time.
+QUERIES_AT_A_TIME = 256
 # Distances are compared after rounding to six decimals, so cells this close to the limit are searched too.
 MARGIN = 2e-6
 
@@ -49,8 +51,9 @@ def cells_to_search(queries: DataFrame, pivots: np.ndarray, nearest: list[np.nda
     inner = np.concatenate(nearest)
 
     def visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            if len(rows):
+        for batch in batches:
+            for start in range(0, len(batch), QUERIES_AT_A_TIME):
+                rows = batch.iloc[start : start + QUERIES_AT_A_TIME]
                 far = _distances(rows["qvec"], pivots)
                 upper = far[:, owners] + inner
                 limit = np.partition(upper, k - 1, axis=1)[:, k - 1] if k <= upper.shape[1] else np.full(len(rows), np.inf)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from fleetlens.operators import pivots
@@ -37,6 +38,21 @@ def test_equals_brute_force_and_skips_most_cells(spark, monkeypatch):
     assert visited[0].count() < 0.4 * 150 * 40
 
 
+def test_a_large_batch_of_queries_is_copied_in_parts():
+    class Queries:
+        def select(self, *_):
+            return self
+
+        def mapInPandas(self, function, schema):
+            return function
+
+    rows = np.random.default_rng(5).normal(size=(3000, 4))
+    batch = pd.DataFrame({"qid": np.arange(3000), "qvec": list(rows)})
+    visits = pivots.cells_to_search(Queries(), rows[:20], [np.ones(3)] * 20, np.full(20, 99.0), 3)
+    sizes = [len(part) for part in visits(iter([batch, batch[:0]]))]
+    assert sum(sizes) == 3000 * 20 and max(sizes) <= pivots.QUERIES_AT_A_TIME * 20
+
+
 def test_fewer_candidates_than_asked_for(spark):
     queries, candidates = _groups(20, 3), _groups(20, 4)[:4]
     q, c = spark.createDataFrame(queries, "qid long, qvec array<double>"), spark.createDataFrame(candidates, "cid long, cvec array<double>")
