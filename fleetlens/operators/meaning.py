@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import tokens
-from fleetlens.session import broadcast_if_small, scratch_path
+from fleetlens.session import broadcast_if_small, dealt_texts, scratch_path
 from fleetlens.sources.tables import write_table
 
 # Frequent words that describe the others, and how far they may stand away.
@@ -53,7 +53,8 @@ def learn_word_vectors(texts: DataFrame, text_col: str, dim: int = 32, contexts:
 
 def embed_texts(texts: DataFrame, id_col: str, text_col: str, model: DataFrame, dim: int = 32) -> DataFrame:
     """(id, vector): the mean vector of each text's known words, repeats counted, scaled to unit length.  Texts without known words are left out."""
-    words = texts.select(F.col(id_col), F.explode(tokens(text_col)).alias("word"))
+    stored = write_table(texts.select(F.col(id_col), tokens(text_col).alias("words")), scratch_path(texts.sparkSession, "text_words"))
+    words = dealt_texts(stored, id_col).select(id_col, F.explode("words").alias("word"))
     known = words.join(broadcast_if_small(model.select("word", "vector"), 500_000), "word")
     means = known.groupBy(id_col).agg(*[F.avg(F.element_at("vector", i + 1)).alias(f"_{i}") for i in range(dim)])
     vector = means.select(id_col, F.array(*[f"_{i}" for i in range(dim)]).alias("mean"))

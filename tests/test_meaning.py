@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from fleetlens.functions.text import tokens
+from fleetlens import session
 from fleetlens.operators.meaning import embed_texts, learn_word_vectors
 from fleetlens.plans import vectors
 from fleetlens.plans.fleet import current_trip_frame
@@ -48,3 +49,10 @@ def test_requests_find_trips_with_a_kept_model(spark, sf0001, tmp_path, monkeypa
             usual.append(sum(len(words & t) for t in texts.values()) / len(texts))
             assert [r.rank for r in sorted(found[q.query_id], key=lambda r: (-r.similarity, r.trip_id))] == list(range(1, len(found[q.query_id]) + 1))
     assert sum(held) > 1.2 * sum(usual)
+
+
+def test_embedding_parts_grow_in_number_with_the_words(spark, monkeypatch):
+    monkeypatch.setattr(session, "PART_WORDS", 50)
+    docs = spark.createDataFrame([(i, "oil brake tyre oil oil") for i in range(400)], "id long, text string")
+    model = spark.createDataFrame([("oil", [1.0, 0.0])], "word string, vector array<double>")
+    assert embed_texts(docs, "id", "text", model, 2).rdd.getNumPartitions() == 40
