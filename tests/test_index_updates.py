@@ -20,3 +20,18 @@ def test_changed_resent_and_emptied_documents(spark, tmp_out):
     assert deliver(last, "2025-09-01") == second
     assert spark.read.parquet(f"{root}/version=3").count() == 0
     assert deliver([(2, "brakes")], "2025-10-01")[2, "brakes"] == (1, [0], "2025-10-01")
+
+
+def test_stored_entries_are_read_without_a_shuffle(spark, tmp_out):
+    root = f"{tmp_out}/index"
+    for text, month in (("oil", "2025-07-01"), ("brakes", "2025-08-01")):
+        apply_delivery(spark.createDataFrame([("cars", 1, text)], "index string, id long, text string"), root, month)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        found = current_entries(spark, root)
+        assert [r.term for r in found.collect()] == ["brakes"]
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
