@@ -27,28 +27,33 @@ INSPECTION_DATE_PATTERN = r"(?iu)техосмотр ([0-9]{1,2})\.([0-9]{1,2})\.
 
 
 def _group(text: Column, pattern: str, idx: int) -> Column:
-    return F.when(text.rlike(pattern), F.regexp_extract(text, pattern, idx))
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), F.lit(idx)), F.lit(0))
 
 
 def _spaced(text: Column | str) -> Column:
     return F.regexp_replace(_col(text), r"\s+", " ")
 
 
-def waybill_route(waybill: Column | str) -> dict[str, Column]:
-    """Origin and destination city, street and house; cities and streets keep their case.
+def waybill_ends(waybill: Column | str) -> Column:
+    """Origin and destination city, street and house as one struct; cities and streets keep their case.
 
-    The route is matched once and rewritten into its six groups, so a waybill is scanned a
-    fixed number of times whatever the number of columns taken from it.
+    The struct is null when the waybill states no route.
     """
-    w = _spaced(waybill)
-    whole = _group(w, ROUTE_PATTERN, 0)
-    groups = F.split(F.regexp_replace(whole, ROUTE_PATTERN, "\u0001".join(f"${i}" for i in range(1, 7))), "\u0001")
     names = ["origin_city", "origin_street", "origin_house", "dest_city", "dest_street", "dest_house"]
-    out = {}
-    for i, name in enumerate(names, start=1):
-        raw = F.element_at(groups, i)
-        out[name] = raw.try_cast("int") if name.endswith("house") else squeeze_spaces(raw)
-    return out
+    whole = F.regexp_extract_all(_spaced(waybill), F.lit(ROUTE_PATTERN), F.lit(0))
+    groups = F.transform(whole, lambda route: F.split(F.regexp_replace(route, ROUTE_PATTERN, "\u0001".join(f"${i}" for i in range(1, 7))), "\u0001"))
+
+    def fields(parts: Column) -> Column:
+        raw = {name: F.element_at(parts, i) for i, name in enumerate(names, start=1)}
+        return F.struct(*[(x.try_cast("int") if name.endswith("house") else F.trim(x)).alias(name) for name, x in raw.items()])
+
+    return F.get(F.transform(groups, fields), F.lit(0))
+
+
+def waybill_route(waybill: Column | str) -> dict[str, Column]:
+    """The fields of ``waybill_ends`` by name, each null when the waybill states no route."""
+    ends = waybill_ends(waybill)
+    return {f"{end}_{part}": ends[f"{end}_{part}"] for end in ("origin", "dest") for part in ("city", "street", "house")}
 
 
 def origin_city(waybill: Column | str) -> Column:

@@ -142,10 +142,10 @@ def waybill_search_facets(spark: SparkSession, data_dir: str, cities: int = 5) -
     One pass over the current trips finds the hits of all requests; a ranked request hits every waybill that shares a word with it.
     """
     requests = file_requests(read_table(spark, data_dir, "search_queries").where(F.col("target") == "drivers"))
-    trips = current_trip_frame(spark, data_dir, ["waybill", "driver_id", "duration"]).withColumn("target", F.lit("drivers"))
-    hits = matching_requests(trips, "waybill", requests).select(
-        "query_id", "trip_id", "driver_id", "duration", F.lower(waybill_route("waybill")["dest_city"]).alias("city"), waybill_cargo("waybill").alias("cargo")
-    ).dropDuplicates(["query_id", "trip_id"])
+    trips = current_trip_frame(spark, data_dir, ["waybill", "driver_id", "duration"]).select(
+        "trip_id", "driver_id", "duration", "waybill", F.lower(waybill_route("waybill")["dest_city"]).alias("city"), waybill_cargo("waybill").alias("cargo"), F.lit("drivers").alias("target")
+    )
+    hits = matching_requests(trips, "waybill", requests).select("query_id", "trip_id", "driver_id", "duration", "city", "cargo").dropDuplicates(["query_id", "trip_id"])
     facets = agg_facets(hits, "query_id", "city", "cargo", cities, {"drivers": F.count_distinct("driver_id"), "mean_hours": exact_mean("duration")},
                         outer_count_as="city_trips", count_as="trips", rank_as="city_rank")
     return facets.select("query_id", "city_rank", "city", "city_trips", "cargo", "trips", "drivers", "mean_hours")

@@ -32,3 +32,8 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     for path in sorted(glob.glob(os.path.join(data_dir, "*.parquet"))):
         con.execute(f"CREATE VIEW {os.path.basename(path)[:-8]} AS SELECT * FROM read_parquet('{path}')")
     return con
+
+
+def optimized_plan(df) -> str:
+    """Spark's optimised plan of ``df``, the last steps first."""
+    return df._jdf.queryExecution().optimizedPlan().toString()

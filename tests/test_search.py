@@ -6,6 +6,8 @@ import math
 
 import regex
 from fleetlens.operators.search import bm25_rank, build_text_index, match_terms, phrase_occurrences, run_search_requests
+from fleetlens.plans.search import waybill_search_facets
+from tests.helpers import optimized_plan
 
 # Texts made up for the test: repeated words, punctuation only, empty, null, mixed case and ё.
 TEXTS = [
@@ -105,3 +107,8 @@ def test_request_index_gives_the_same_answers(spark):
     full = run_search_requests(requests, *build_text_index(df, "id", "text"), "id")
     restricted = run_search_requests(requests, *request_index(df, "id", "text", requests), "id")
     assert sorted(full.collect()) == sorted(restricted.collect())
+
+
+def test_facets_read_the_city_of_a_trip_and_not_of_every_hit(spark, sf0001):
+    plan = optimized_plan(waybill_search_facets(spark, sf0001))
+    assert "маршрут" in plan and "маршрут" not in plan[: plan.index("Join Inner")]
