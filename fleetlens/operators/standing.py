@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.text import token_text, tokens
+from fleetlens.functions.text import tokens
 from fleetlens.operators.search import QUERY_TOKEN_PATTERN
 from fleetlens.session import broadcast_if_small
 
+# Most filed words that every document's words are compared with before any is joined.
+FEW_WORDS = 1_000
+
 
 def file_requests(requests: DataFrame) -> DataFrame:
     """(query_id, target, filed, needles): the word that a request is filed under, and what a document's ``token_text`` must contain.
@@ -49,15 +52,21 @@ def matching_requests(docs: DataFrame, text_col: str, filed: DataFrame, max_broa
     A 'ranked' request comes once for each of its words that the document holds.  ``docs`` may be a stream.
     """
     lengths = filed.where(F.col("filed").endswith("*")).select(F.length("filed")).distinct()
-    words = F.array_distinct(tokens(text_col))
+    few = [r[0] for r in filed.select("filed").distinct().limit(FEW_WORDS + 1).collect()]
 
     def heads_of(n: int) -> Column:
         """The first ``n`` characters of each word that has as many, marked as a prefix."""
-        return F.transform(F.filter(words, lambda x: F.length(x) >= n), lambda x: F.concat(F.substring(x, 1, n), F.lit("*")))
+        return F.transform(F.filter("_words", lambda x: F.length(x) >= n), lambda x: F.concat(F.substring(x, 1, n), F.lit("*")))
 
     heads = [heads_of(r[0] - 1) for r in lengths.collect()]
-    keys = F.array_distinct(F.concat(words, *heads)) if heads else words
-    looked_up = docs.select("*", token_text(text_col).alias("_text"), F.explode(keys).alias("_word"))
+    keys = F.concat("_words", *heads)
+    # Words that no request is filed under need no row, if these are few enough to be looked up in place.
+    keys = F.array_intersect(keys, F.array(*[F.lit(x) for x in few])) if 0 < len(few) <= FEW_WORDS else F.array_distinct(keys)
+    # Each text is read before its words become rows, and not again for every word.
+    read = docs.select("*", tokens(text_col).alias("_words"))
+    read = read.select(*docs.columns, F.concat(F.lit(" "), F.array_join("_words", " "), F.lit(" ")).alias("_text"), keys.alias("_keys"))
+    # An outer explode, since Spark guards an inner one by a filter that would read the text a second time; the join drops its nulls.
+    looked_up = read.select("*", F.explode_outer("_keys").alias("_word")).drop("_keys")
     files = broadcast_if_small(filed.withColumnRenamed("target", "_target"), max_broadcast_rows)
     found = looked_up.join(files, (F.col("_word") == F.col("filed")) & (F.col("target") == F.col("_target")))
     return found.where(F.forall("needles", lambda n: F.contains(F.col("_text"), n))).select(*docs.columns, "query_id")
