@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numeric import exact_mean, exact_sum
-from fleetlens.functions.parsing import waybill_route
+from fleetlens.functions.parsing import waybill_ends, waybill_route
 from fleetlens.functions.text import canonical_vehicle_type, squeeze_spaces
 from fleetlens.operators.communities import merged_communities
 from fleetlens.operators.graph import (
@@ -171,13 +171,10 @@ def city_route_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stop_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current trips between two readable, different stops: (src, dst, duration), a stop being a lower-cased (city, street)."""
-    route = waybill_route("waybill")
-    ends = [
-        F.when(route[f"{end}_city"].isNotNull() & route[f"{end}_street"].isNotNull(),
-               F.struct(F.lower(route[f"{end}_city"]).alias("city"), F.lower(route[f"{end}_street"]).alias("street"))).alias(name)
-        for end, name in (("origin", "src"), ("dest", "dst"))
-    ]
-    return current_trip_frame(spark, data_dir, ["waybill", "duration"]).select(*ends, "duration").where("src != dst")
+    # As a row of its own, a waybill's route is read once, however often its parts are used below.
+    trips = current_trip_frame(spark, data_dir, ["waybill", "duration"]).select(F.explode(F.array(waybill_ends("waybill"))).alias("route"), "duration")
+    ends = [F.struct(F.lower(f"route.{end}_city").alias("city"), F.lower(f"route.{end}_street").alias("street")).alias(name) for end, name in (("origin", "src"), ("dest", "dst"))]
+    return trips.where("route IS NOT NULL").select(*ends, "duration").where("src != dst")
 
 
 def fastest_chains_from_depot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from collections import Counter, defaultdict
 from fleetlens.operators.graph import cheapest_chains
 from fleetlens.plans.documents import extract_waybill_fields
 from fleetlens.plans.fleet import current_trip_frame
-from fleetlens.plans.graph import fastest_chains_from_depot
+from fleetlens.plans.graph import fastest_chains_from_depot, stop_trips
+from tests.helpers import optimized_plan
 
 
 def dijkstra(legs, source):
@@ -53,3 +54,9 @@ def test_street_chains_over_the_table(spark, sf0001):
     assert found.columns == ["city", "street", "hours", "direct_hours"]
     assert {(r.city, r.street): (round(r.hours, 6), None if r.direct_hours is None else round(r.direct_hours, 6)) for r in found.collect()} == expected
     assert len(expected) > 10
+
+
+def test_a_waybills_route_is_searched_for_once(spark, sf0001):
+    legs = stop_trips(spark, sf0001).groupBy("src", "dst").count()
+    assert optimized_plan(legs).count("regexp_extract_all(") == 1
+    assert "regexp_extract(" not in optimized_plan(legs) and "RLIKE" not in optimized_plan(legs)
