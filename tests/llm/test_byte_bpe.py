@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import pytest
+import regex
 import tiktoken
 
 from fleetlens.llm import byte_bpe
@@ -55,3 +57,10 @@ def test_checked_ids_equal_plain_ones(spark, tokens):
     df = spark.createDataFrame([(t,) for t in [*odd_texts(), None]], "text string")
     for r in df.select(byte_bpe.encode(df.text, tokens).alias("ids"), byte_bpe.encode_checked(df.text, tokens).alias("checked")).collect():
         assert r.checked.ids == r.ids and r.checked.intact
+
+
+def test_ascii_texts_are_cut_like_all_others():
+    draw = random.Random(5)
+    for _ in range(20_000):
+        text = "".join(chr(draw.randrange(128)) if draw.random() < 0.5 else draw.choice(" '\n\tstrevmld1._") for _ in range(10))
+        assert re.findall(byte_bpe.ASCII_SPLIT_PATTERN, text, re.ASCII) == regex.findall(byte_bpe.SPLIT_PATTERN, text), repr(text)
